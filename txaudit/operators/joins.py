@@ -1,0 +1,22 @@
+"""Join helpers with an explicit size check before any broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a narrow side (a key and a flag or two) is broadcast.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def sized_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``small`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The count stops after ``max_rows + 1`` rows, so the check stays cheap
+    however large the side turns out to be.  Above the bound the side is
+    returned unchanged and Spark plans a shuffle join, whose skewed
+    partitions adaptive execution splits at run time.
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small
