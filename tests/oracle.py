@@ -18,7 +18,7 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con.sql(sql).to_arrow_table().to_pandas()
 
 
 def _norm(v):

@@ -60,3 +60,21 @@ def period_of(ts: Column) -> Column:
 
 def period_label(year: int, month: int) -> str:
     return f"{year:04d}-{month:02d}"
+
+
+def current_ledger_where(ledger: DataFrame, predicate: Column,
+                         max_candidates: int = 1_000_000) -> DataFrame:
+    """Current-ledger rows that satisfy ``predicate``.
+
+    An event's current row can only satisfy the predicate if one of its
+    loads does, so the events with a matching load are found first with the
+    predicate pushed down to the scan.  When they are few (checked, at most
+    ``max_candidates``) only their loads are reduced, through a broadcast
+    semi-join that filters the ledger on the map side; otherwise the whole
+    ledger is reduced and then filtered.
+    """
+    candidates = ledger.filter(predicate).select("event_id").distinct()
+    if candidates.limit(max_candidates + 1).count() <= max_candidates:
+        loads = ledger.join(F.broadcast(candidates), "event_id", "left_semi")
+        return current_ledger(loads).filter(predicate)
+    return current_ledger(ledger).filter(predicate)

@@ -8,19 +8,28 @@ business time in the ledger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txaudit.operators import alerts as al
 from txaudit.operators import statistics as st
 from txaudit.plans.common import (CURRENT_LEDGER_CTE, LATEST_MONTH_CTE, ledger_now,
                                   resolve_month)
-from txaudit.sources.tables import CUSTOMERS, read_table
+from txaudit.operators.ledger import current_ledger_where, in_month
+from txaudit.sources.tables import CUSTOMERS, LEDGER, read_table
+
+
+def month_ledger(spark: SparkSession, data_dir: str, year: int, month: int) -> DataFrame:
+    """Current-ledger rows of one month, reducing only the loads of events
+    that have a load in that month."""
+    return current_ledger_where(read_table(spark, data_dir, LEDGER),
+                                in_month(F.col("timestamp"), year, month))
 
 
 def period_stats(spark: SparkSession, data_dir: str, year: int | None = None,
                  month: int | None = None, umbral=st.DEFAULT_UMBRAL) -> DataFrame:
     """Statistics of one calendar month of the current ledger."""
     year, month = resolve_month(spark, data_dir, year, month)
-    return st.period_stats(ledger_now(spark, data_dir), year, month, umbral)
+    return st.period_stats(month_ledger(spark, data_dir, year, month), year, month, umbral)
 
 
 def all_period_stats(spark: SparkSession, data_dir: str, umbral=st.DEFAULT_UMBRAL) -> DataFrame:
@@ -33,7 +42,8 @@ def period_alerts(spark: SparkSession, data_dir: str, year: int | None = None,
                   alto_monto=al.DEFAULT_ALTO_MONTO) -> DataFrame:
     """Regulatory alerts of one month, largest amount first."""
     year, month = resolve_month(spark, data_dir, year, month)
-    return al.period_alerts(ledger_now(spark, data_dir), read_table(spark, data_dir, CUSTOMERS),
+    return al.period_alerts(month_ledger(spark, data_dir, year, month),
+                            read_table(spark, data_dir, CUSTOMERS),
                             year, month, umbral, alto_monto)
 
 
