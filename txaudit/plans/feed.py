@@ -7,12 +7,15 @@ defaults to a fixed instant so that reruns give identical tables.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txaudit.operators import medallion as md
 from txaudit.operators import seals
 from txaudit.plans.common import as_of_or_default, ledger_now
+from txaudit.session import work_dir
 from txaudit.sources.feed import decode_messages
 from txaudit.sources.tables import FEED, LEDGER, read_table
 
@@ -68,3 +71,26 @@ def event_seal(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_seal_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored against recomputed seal of every current-ledger event."""
     return seals.ledger_seal_verify(ledger_now(spark, data_dir))
+
+
+def event_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                  sink_format: str = "text", options: dict | None = None) -> DataFrame:
+    """Seal every current-ledger event and publish it as one keyless UTF-8
+    JSON message.
+
+    With ``sink_format="kafka"`` (and ``kafka.bootstrap.servers`` and
+    ``topic`` in ``options``) the messages go to a topic; the producer
+    settings ``acks=all`` and retries make a failed send retry instead of
+    vanishing.  The default text sink writes one message per line under
+    ``out_dir``; a failed task is retried by Spark and its output committed
+    once.  Returns the messages as published, read back from a text sink.
+    """
+    messages = seals.event_messages(ledger_now(spark, data_dir))
+    if sink_format == "kafka":
+        opts = {"kafka.acks": "all", "kafka.retries": "3", **(options or {})}
+        messages.select("value").write.format("kafka").options(**opts).save()
+        return messages
+    path = out_dir or os.path.join(work_dir(spark, "event_publish"), "messages")
+    messages.select("value").write.mode("overwrite").text(path)
+    back = spark.read.text(path)
+    return back.select(F.get_json_object("value", "$.event_id").alias("event_id"), "value")
