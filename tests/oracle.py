@@ -9,6 +9,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -28,6 +29,8 @@ def _norm(v):
         return None
     if isinstance(v, (decimal.Decimal, float)):
         return round(float(v), 6)
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (list, tuple, str, bytes)):
         try:
             return _norm(v.item())
