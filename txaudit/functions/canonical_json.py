@@ -17,6 +17,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Ship this module's code with the UDF, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -129,7 +130,7 @@ def canonical_text(doc: str | None, drop_key: str | None = None) -> str | None:
     return _write(node)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def canonical_without_seal(docs: pd.Series) -> pd.Series:
     """Canonical text of each report document without ``hash_integridad``."""
     return docs.map(lambda d: canonical_text(d, "hash_integridad"))
