@@ -14,7 +14,9 @@ def received_seal(bronze: DataFrame) -> DataFrame:
     """``bronze`` plus ``hash_calculado``: the seal recomputed from the fields
     exactly as received (the amount as sent, text amounts as JSON strings,
     the timestamp text unchanged)."""
-    text_monto = monto_as_text(F.col("raw_value"))
+    # Only a payload without a numeric amount can carry it as text, so the
+    # payload is parsed again for those rows alone.
+    text_monto = F.when(F.col("monto").isNull(), monto_as_text(F.col("raw_value")))
     monto_token = F.when(text_monto.isNotNull(), json_string(text_monto)) \
         .otherwise(shortest_decimal(F.col("monto")))
     ts_token = json_string(F.col("timestamp"))

@@ -17,12 +17,12 @@ from txaudit.operators import seals
 from txaudit.plans.common import as_of_or_default, ledger_now
 from txaudit.session import work_dir
 from txaudit.sources.feed import decode_messages
-from txaudit.sources.tables import FEED, LEDGER, read_table
+from txaudit.sources.tables import FEED, LEDGER, read_table, spread
 
 
 def bronze_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows of the whole feed, read as a batch."""
-    return decode_messages(read_table(spark, data_dir, FEED))
+    return decode_messages(spread(read_table(spark, data_dir, FEED)))
 
 
 def silver_batch(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:

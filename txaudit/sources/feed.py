@@ -52,13 +52,18 @@ def _json_type(variant: Column, field: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(variant, f"$.{field}", "variant"))
 
 
+def _object_test(raw: Column, parsed: Column, variant: Column) -> Column:
+    """One JSON object: strict parse succeeds (or, for payloads with NaN or
+    Infinity, the lenient parse has no corrupt record) and the text opens
+    with ``{``."""
+    opens = F.ltrim(raw).startswith("{")
+    lenient = parsed.isNotNull() & parsed[_CORRUPT].isNull()
+    return F.coalesce(opens & (variant.isNotNull() | lenient), F.lit(False))
+
+
 def is_json_object(raw: Column) -> Column:
     """True when ``raw`` is one JSON object (``NaN``/``Infinity`` allowed)."""
-    parsed = F.from_json(raw, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    variant = _variant(raw)
-    strict = F.schema_of_variant(variant).startswith("OBJECT")
-    lenient = parsed.isNotNull() & parsed[_CORRUPT].isNull() & F.ltrim(raw).startswith("{")
-    return F.coalesce(F.when(variant.isNotNull(), strict).otherwise(lenient), F.lit(False))
+    return _object_test(raw, F.from_json(raw, _PARSE_SCHEMA, _PARSE_OPTIONS), _variant(raw))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -73,11 +78,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         "*",
         F.from_json(F.col("raw_value"), _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_p"),
         _variant(F.col("raw_value")).alias("_v"))
+    staged = staged.withColumn("_obj", _object_test(F.col("raw_value"), F.col("_p"),
+                                                    F.col("_v")))
     variant = F.col("_v")
     parsed = F.col("_p")
-    obj = F.when(variant.isNotNull(), F.schema_of_variant(variant).startswith("OBJECT")) \
-        .otherwise(parsed.isNotNull() & parsed[_CORRUPT].isNull()
-                   & F.ltrim(F.col("raw_value")).startswith("{"))
+    obj = F.col("_obj")
 
     def text(field: str) -> Column:
         typed = variant.isNull() | (_json_type(variant, field) == "STRING")

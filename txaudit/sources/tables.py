@@ -32,3 +32,17 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one audit table; a missing table raises instead of returning nothing."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism.
+
+    A table stored in few large files yields few input splits; before a
+    CPU-heavy per-row step (JSON parsing, sealing) such a scan is
+    redistributed round-robin.  A large table already has many splits and is
+    returned unchanged, so this never adds a shuffle at scale.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
