@@ -11,6 +11,7 @@ from txaudit.operators import metrics as mt
 from txaudit.operators import profiling as pf
 from txaudit.operators import sampling as sp
 from txaudit.plans.common import CURRENT_LEDGER_CTE, ledger_now
+from txaudit.session import materialize
 from txaudit.sources.tables import ACCOUNTS, CUSTOMERS, PREDICTIONS, read_table
 
 
@@ -19,6 +20,11 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                            read_table(spark, data_dir, ACCOUNTS))
 
 
+def training_rows_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``training_rows`` written once, for jobs that run several actions."""
+    return materialize(training_rows(spark, data_dir))
+
+
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_rows(spark, data_dir)
 
@@ -36,7 +42,7 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = training_rows(spark, data_dir)
+    rows = training_rows_stored(spark, data_dir)
     imputed = rows.withColumn("tipo_cuenta", fe.impute("tipo_cuenta", fe.fit_mode(rows)))
     return fe.one_hot(imputed, fe.fit_categories(imputed))
 
@@ -46,22 +52,22 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fe.assemble_features(training_rows(spark, data_dir))
+    return fe.assemble_features(training_rows_stored(spark, data_dir))
 
 
 def stratified_split(spark: SparkSession, data_dir: str, prueba: float = 0.2,
                      semilla: int = 42) -> DataFrame:
-    rows = training_rows(spark, data_dir)
+    rows = training_rows_stored(spark, data_dir)
     return sp.stratified_split(fe.label_suspicious(rows), prueba, semilla)
 
 
 def smote(spark: SparkSession, data_dir: str, k: int = 5, semilla: int = 42) -> DataFrame:
     """SMOTE over the training rows of the split (features of all rows)."""
-    rows = training_rows(spark, data_dir)
+    rows = training_rows_stored(spark, data_dir)
     split = sp.stratified_split(fe.label_suspicious(rows), 0.2, 42)
-    train = (fe.assemble_features(rows)
-             .join(split.filter(F.col("conjunto") == "entrenamiento").select("event_id"),
-                   "event_id"))
+    train = materialize(
+        fe.assemble_features(rows)
+        .join(split.filter(F.col("conjunto") == "entrenamiento").select("event_id"), "event_id"))
     return sp.smote(train, k, semilla)
 
 

@@ -30,7 +30,7 @@ from txaudit.operators import sampling as sp
 from txaudit.operators.ledger import ntz
 from txaudit.plans.common import as_of_or_default
 from txaudit.plans.modeling import training_rows
-from txaudit.session import work_dir
+from txaudit.session import materialize, work_dir
 from txaudit.sources.tables import PREDICTIONS, read_table
 
 
@@ -67,7 +67,7 @@ def fit(train: DataFrame, k: int = 5, semilla: int = 42, **forest_params):
     """Preprocessing fitted on ``train``, SMOTE, forest; returns
     (spec, forest, balanced row count)."""
     spec = fe.FeatureSpec.fit(train)
-    balanced = sp.smote(spec.transform(train), k, semilla)
+    balanced = materialize(sp.smote(materialize(spec.transform(train)), k, semilla))
     forest = md.fit_forest(balanced, **forest_params)
     return spec, forest, balanced.count()
 

@@ -43,6 +43,8 @@ def work_dir(spark: SparkSession, job: str) -> str:
     folders do not survive the loss of an executor.
     """
     base = spark.conf.get(CHECKPOINT_KEY, None)
+    if base and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
@@ -54,3 +56,28 @@ def work_dir(spark: SparkSession, job: str) -> str:
         base = spark.sparkContext.getCheckpointDir()
     path = os.path.join(base, f"{job}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's reliable checkpoint folder, registering one only for a
+    local session that has none (see ``work_dir``)."""
+    base = spark.sparkContext.getCheckpointDir()
+    if base:
+        return base
+    conf = spark.conf.get(CHECKPOINT_KEY, None)
+    if conf:
+        spark.sparkContext.setCheckpointDir(conf)
+        return spark.sparkContext.getCheckpointDir()
+    work_dir(spark, "checkpoint")
+    return spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df):
+    """Write ``df`` to the reliable checkpoint folder and continue from there.
+
+    Used before a step that runs several Spark actions over the same rows:
+    later actions read the written rows instead of recomputing the lineage,
+    and a lost executor recovers from storage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
