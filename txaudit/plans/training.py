@@ -202,7 +202,7 @@ def _f1(scored: DataFrame) -> float:
 
 
 def learning_curve(spark: SparkSession, data_dir: str, folds: int = 3,
-                   fractions: list[float] | None = None, parallelism: int = 4,
+                   fractions: list[float] | None = None, parallelism: int = 6,
                    semilla: int = 42) -> DataFrame:
     """Training and validation F1 at eight training sizes over three
     stratified folds of the training rows (before balancing): 24 fits of the
