@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from txaudit.operators import medallion as md
 from txaudit.operators import seals
 from txaudit.plans.common import as_of_or_default, ledger_now
-from txaudit.session import work_dir
+from txaudit.session import path_exists, work_dir
 from txaudit.sources.feed import decode_messages
-from txaudit.sources.tables import FEED, LEDGER, read_table, spread
+from txaudit.sources.tables import (FEED, LEDGER, append_rows, read_jdbc, read_table,
+                                    spread)
 
 
 def bronze_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,17 +36,42 @@ def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.quarantine(md.classify(bronze_batch(spark, data_dir)))
 
 
-def gold_monthly(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Monthly Gold summary of Silver."""
+def gold_monthly(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
+                 out_dir: str | None = None) -> DataFrame:
+    """Monthly Gold summary of Silver, replacing the Gold table (data and
+    schema) and returned as written."""
     as_of = as_of_or_default(as_of)
-    return md.gold_monthly(md.silver(bronze_batch(spark, data_dir), as_of), as_of)
-
-
-def ledger_load(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Silver events missing from the ledger, conformed to its columns."""
+    path = os.path.join(out_dir or work_dir(spark, "gold_monthly"), "gold")
+    (md.gold_monthly(md.silver(bronze_batch(spark, data_dir), as_of), as_of)
+     .write.mode("overwrite").parquet(path))
+    return spark.read.parquet(path)
+
+
+def ledger_load(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
+                target: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Append the Silver events missing from the ledger, conformed to its
+    columns, to ``target`` (a Parquet ledger table, by default a fresh one
+    under the run folder, or a ``jdbc:`` URL of the serving database).
+    The anti-join runs before the write, so stored rows never change.
+    Returns the appended rows."""
     as_of = as_of_or_default(as_of)
-    return md.ledger_load(md.silver(bronze_batch(spark, data_dir), as_of),
-                          read_table(spark, data_dir, LEDGER), as_of)
+    held = read_table(spark, data_dir, LEDGER).select("event_id")
+    jdbc = target is not None and target.startswith("jdbc:")
+    path = None if jdbc else (target or os.path.join(work_dir(spark, "ledger_load"), LEDGER))
+    if jdbc:
+        held = held.unionByName(read_jdbc(spark, target, LEDGER, properties=properties)
+                                .select("event_id"))
+    elif path_exists(spark, path):
+        held = held.unionByName(spark.read.parquet(path).select("event_id"))
+    appended = md.ledger_load(md.silver(bronze_batch(spark, data_dir), as_of), held, as_of)
+    staged = os.path.join(work_dir(spark, "ledger_load"), "appended")
+    appended.write.mode("overwrite").parquet(staged)
+    rows = spark.read.parquet(staged)
+    if jdbc:
+        append_rows(rows, target, LEDGER, properties)
+    else:
+        append_rows(rows, path)
+    return rows
 
 
 def late_arrivals(spark: SparkSession, data_dir: str, demora_horas: float = 24.0) -> DataFrame:

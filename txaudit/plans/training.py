@@ -30,7 +30,7 @@ from txaudit.operators import sampling as sp
 from txaudit.operators.ledger import ntz
 from txaudit.plans.common import as_of_or_default
 from txaudit.plans.modeling import training_rows
-from txaudit.session import materialize, work_dir
+from txaudit.session import materialize, path_exists, work_dir
 from txaudit.sources.tables import PREDICTIONS, read_table
 
 
@@ -136,7 +136,7 @@ def append_predictions(scored: DataFrame, stored: list[DataFrame], as_of: dt.dat
     spark = scored.sparkSession
     at = ntz(as_of.strftime("%Y-%m-%d %H:%M:%S.%f"))
     existing = [s.select("id", "transaction_id", "timestamp_prediccion") for s in stored]
-    if os.path.exists(path):
+    if path_exists(spark, path):
         existing.append(spark.read.parquet(path).select("id", "transaction_id",
                                                         "timestamp_prediccion"))
     done = existing[0]

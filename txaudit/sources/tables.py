@@ -46,3 +46,34 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)
     return df
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
+              lower: int | None = None, upper: int | None = None, num_partitions: int = 8,
+              properties: dict | None = None) -> DataFrame:
+    """Read a relational table over JDBC, split into ``num_partitions``
+    parallel range reads on a numeric ``partition_column`` when given.  A
+    read failure raises; there is no fallback data."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column is not None:
+        if lower is None or upper is None:
+            raise ValueError("a partitioned JDBC read needs lower and upper bounds")
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(lower)).option("upperBound", str(upper))
+                  .option("numPartitions", str(num_partitions)))
+    return reader.load()
+
+
+def append_rows(df: DataFrame, target: str, table: str | None = None,
+                properties: dict | None = None) -> None:
+    """Append ``df`` to a Parquet table at ``target``, or, when ``target`` is
+    a ``jdbc:`` URL, to ``table`` in that database."""
+    if target.startswith("jdbc:"):
+        writer = df.write.format("jdbc").option("url", target).option("dbtable", table)
+        for k, v in (properties or {}).items():
+            writer = writer.option(k, v)
+        writer.mode("append").save()
+    else:
+        df.write.mode("append").parquet(target)
