@@ -31,6 +31,7 @@ CASES = [
     (serving.recent_reports, serving.RECENT_REPORTS_SQL),
     (serving.integrity_panel, serving.INTEGRITY_PANEL_SQL),
     (serving.report_reconciliation, serving.REPORT_RECONCILIATION_SQL),
+    (serving.customer_risk_profile, serving.CUSTOMER_RISK_PROFILE_SQL),
     (audits.constraint_violations, audits.CONSTRAINT_VIOLATIONS_SQL),
     (audits.duplicate_keys, audits.DUPLICATE_KEYS_SQL),
     (audits.orphan_keys, audits.ORPHAN_KEYS_SQL),

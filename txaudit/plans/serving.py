@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from txaudit.operators import lookups as lk
 from txaudit.operators import predictions as pr
 from txaudit.operators import reports as rp
+from txaudit.operators import risk as rk
 from txaudit.plans.common import CURRENT_LEDGER_CTE, LATEST_MONTH_CTE, ledger_now, resolve_month
 from txaudit.sources.tables import (ACCOUNTS, CUSTOMERS, LEDGER, PREDICTIONS, REPORTS,
                                     read_table)
@@ -113,6 +114,13 @@ def integrity_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.integrity_panel(read_table(spark, data_dir, REPORTS))
 
 
+def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity, rule alerts and model scores of every customer."""
+    return rk.customer_risk_profile(ledger_now(spark, data_dir),
+                                    read_table(spark, data_dir, CUSTOMERS),
+                                    read_table(spark, data_dir, PREDICTIONS))
+
+
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.report_reconciliation(read_table(spark, data_dir, REPORTS),
                                     ledger_now(spark, data_dir),
@@ -263,3 +271,30 @@ SELECT r.reporte_id, r.periodo, r.total_transacciones,
 FROM reportes_regulatorios r LEFT JOIN stats s ON r.periodo = s.periodo
 LEFT JOIN alerts a ON r.periodo = a.periodo
 """
+
+CUSTOMER_RISK_PROFILE_SQL = f"""
+WITH {CURRENT_LEDGER_CTE},
+activity AS (SELECT cliente_id, count(*) AS n, sum(monto) AS m FROM current_ledger
+             GROUP BY cliente_id),
+alerts AS (
+  SELECT l.cliente_id,
+    count(*) FILTER (WHERE l.monto >= 10000000) AS a1,
+    count(*) FILTER (WHERE l.monto < 10000000 AND c.kyc_status = 'BLOCKED') AS a2,
+    count(*) FILTER (WHERE l.monto < 10000000 AND c.kyc_status IS DISTINCT FROM 'BLOCKED'
+                     AND l.estado = 'REJECTED' AND l.monto >= 1000000) AS a3
+  FROM current_ledger l LEFT JOIN clientes c ON l.cliente_id = c.cliente_id
+  GROUP BY l.cliente_id),
+latest AS (SELECT transaction_id, prediccion_binaria, probabilidad_sospechosa
+  FROM predicciones_modelo QUALIFY row_number() OVER (PARTITION BY transaction_id
+    ORDER BY timestamp_prediccion DESC, id DESC) = 1),
+scores AS (SELECT l.cliente_id, count(*) AS e, sum(p.prediccion_binaria) AS s,
+                  max(p.probabilidad_sospechosa) AS pm
+  FROM latest p JOIN current_ledger l ON p.transaction_id = l.event_id GROUP BY l.cliente_id)
+SELECT c.cliente_id, c.kyc_status, coalesce(a.n, 0) AS transacciones,
+  coalesce(a.m, 0) AS monto_total, coalesce(al.a1, 0) AS n_umbral_cmf,
+  coalesce(al.a2, 0) AS n_cliente_bloqueado, coalesce(al.a3, 0) AS n_rechazo_alto_monto,
+  coalesce(s.e, 0) AS evaluadas, coalesce(s.s, 0) AS sospechosas, s.pm AS prob_maxima
+FROM clientes c LEFT JOIN activity a ON a.cliente_id = c.cliente_id
+LEFT JOIN alerts al ON al.cliente_id = c.cliente_id
+LEFT JOIN scores s ON s.cliente_id = c.cliente_id
+"""
