@@ -31,9 +31,12 @@ def silver_batch(spark: SparkSession, data_dir: str, as_of: dt.datetime | None =
     return md.silver(bronze_batch(spark, data_dir), as_of_or_default(as_of))
 
 
-def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feed message failing Silver validation, with its first reason."""
-    return md.quarantine(md.classify(bronze_batch(spark, data_dir)))
+def event_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every feed message failing Silver validation, with its first reason,
+    appended to a quarantine table and returned as written."""
+    path = os.path.join(out_dir or work_dir(spark, "event_quarantine"), "cuarentena")
+    md.quarantine(md.classify(bronze_batch(spark, data_dir))).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def gold_monthly(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,

@@ -3,6 +3,9 @@ classifier."""
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +13,9 @@ from txaudit.operators import features as fe
 from txaudit.operators import metrics as mt
 from txaudit.operators import profiling as pf
 from txaudit.operators import sampling as sp
-from txaudit.plans.common import CURRENT_LEDGER_CTE, ledger_now
-from txaudit.session import materialize
+from txaudit.operators.ledger import ntz
+from txaudit.plans.common import CURRENT_LEDGER_CTE, as_of_or_default, ledger_now
+from txaudit.session import materialize, work_dir
 from txaudit.sources.tables import ACCOUNTS, CUSTOMERS, PREDICTIONS, read_table
 
 
@@ -120,8 +124,15 @@ def auc_binned(spark: SparkSession, data_dir: str, bins: int = 1000) -> DataFram
     return mt.auc_binned(scored(spark, data_dir), bins)
 
 
-def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mt.model_evaluation(scored(spark, data_dir))
+def model_evaluation(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
+                     out_dir: str | None = None) -> DataFrame:
+    """Evaluation of the stored predictions in one row, appended with its
+    evaluation time to a metrics table."""
+    row = mt.model_evaluation(scored(spark, data_dir))
+    at = as_of_or_default(as_of).strftime("%Y-%m-%d %H:%M:%S.%f")
+    path = os.path.join(out_dir or work_dir(spark, "model_evaluation"), "metricas_modelo")
+    row.withColumn("evaluado_en", ntz(at)).write.mode("append").parquet(path)
+    return row
 
 
 TRAINING_SET_CTE = f"""{CURRENT_LEDGER_CTE},
