@@ -89,6 +89,11 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.monthly_trend(read_table(spark, data_dir, PREDICTIONS))
 
 
+def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly drift of the stored probabilities against the first month."""
+    return pr.prediction_drift(read_table(spark, data_dir, PREDICTIONS))
+
+
 def top_predictions(spark: SparkSession, data_dir: str, solo_sospechosas: bool = False,
                     limite: int = 50) -> DataFrame:
     return pr.top_predictions(read_table(spark, data_dir, PREDICTIONS), solo_sospechosas, limite)
@@ -298,3 +303,18 @@ FROM clientes c LEFT JOIN activity a ON a.cliente_id = c.cliente_id
 LEFT JOIN alerts al ON al.cliente_id = c.cliente_id
 LEFT JOIN scores s ON s.cliente_id = c.cliente_id
 """
+
+PREDICTION_DRIFT_SQL = """
+WITH c AS (SELECT strftime(timestamp_prediccion, '%Y-%m') AS mes,
+                  least(floor(probabilidad_sospechosa * 10), 9)::INT AS bin,
+                  count(*) AS n, sum(probabilidad_sospechosa) AS s
+           FROM predicciones_modelo GROUP BY 1, 2),
+m AS (SELECT mes, sum(n) AS total, sum(s) / sum(n) AS prob_media FROM c GROUP BY mes),
+g AS (SELECT m.mes, m.total, m.prob_media, b.bin FROM m, range(10) b(bin)),
+sh AS (SELECT g.*, greatest(coalesce(c.n, 0) / g.total, 1e-6) AS share
+       FROM g LEFT JOIN c ON c.mes = g.mes AND c.bin = g.bin),
+base AS (SELECT bin, share AS base FROM sh WHERE mes = (SELECT min(mes) FROM m))
+SELECT sh.mes, any_value(sh.total) AS total_evaluadas, any_value(sh.prob_media) AS prob_media,
+       sum((sh.share - base.base) * ln(sh.share / base.base)) AS psi
+FROM sh JOIN base ON sh.bin = base.bin GROUP BY sh.mes ORDER BY sh.mes
+"""
