@@ -65,3 +65,10 @@ def test_one_class_gives_null(spark):
     r = mt.auc_gini(df).first()
     assert r["auc"] is None and r["positivos"] == 0
     assert all(p["tpr"] is None for p in mt.roc_points(df).collect())
+
+
+def test_empty_scored_set(spark):
+    df = spark.createDataFrame([], "transaction_id string, real int, predicho int, score double")
+    r = mt.auc_gini(df).first()
+    assert r["auc"] is None and r["positivos"] == 0 and r["negativos"] == 0
+    assert mt.roc_points(df).count() == 0
