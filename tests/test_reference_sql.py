@@ -33,6 +33,7 @@ CASES = [
     (serving.report_reconciliation, serving.REPORT_RECONCILIATION_SQL),
     (serving.customer_risk_profile, serving.CUSTOMER_RISK_PROFILE_SQL),
     (serving.prediction_drift, serving.PREDICTION_DRIFT_SQL),
+    (serving.account_velocity, serving.ACCOUNT_VELOCITY_SQL),
     (audits.constraint_violations, audits.CONSTRAINT_VIOLATIONS_SQL),
     (audits.duplicate_keys, audits.DUPLICATE_KEYS_SQL),
     (audits.orphan_keys, audits.ORPHAN_KEYS_SQL),

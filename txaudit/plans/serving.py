@@ -126,6 +126,12 @@ def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                     read_table(spark, data_dir, PREDICTIONS))
 
 
+def account_velocity(spark: SparkSession, data_dir: str, ventana_dias: int = 30,
+                     factor: float = 3.0, minimo: int = 5) -> DataFrame:
+    """Daily activity of every account against its trailing baseline."""
+    return rk.account_velocity(ledger_now(spark, data_dir), ventana_dias, factor, minimo)
+
+
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.report_reconciliation(read_table(spark, data_dir, REPORTS),
                                     ledger_now(spark, data_dir),
@@ -318,3 +324,18 @@ SELECT sh.mes, any_value(sh.total) AS total_evaluadas, any_value(sh.prob_media)
        sum((sh.share - base.base) * ln(sh.share / base.base)) AS psi
 FROM sh JOIN base ON sh.bin = base.bin GROUP BY sh.mes ORDER BY sh.mes
 """
+
+ACCOUNT_VELOCITY_SQL = f"""
+WITH {CURRENT_LEDGER_CTE},
+daily AS (SELECT cuenta_id, CAST("timestamp" AS DATE) AS fecha, count(*) AS transacciones,
+                 sum(monto) AS monto_total
+          FROM current_ledger WHERE cuenta_id IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT *, coalesce(sum(transacciones) OVER (PARTITION BY cuenta_id ORDER BY fecha
+        RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) / 30.0
+        AS media_diaria_previa FROM daily)
+SELECT cuenta_id, fecha, transacciones, monto_total, media_diaria_previa,
+  CASE WHEN media_diaria_previa > 0 THEN transacciones / media_diaria_previa END AS razon,
+  transacciones >= 5 AND coalesce(transacciones / nullif(media_diaria_previa, 0) >= 3, true)
+    AS rafaga
+FROM b
+"""
