@@ -9,7 +9,8 @@ generation:
   escaped (short escapes for ``\\b \\f \\n \\r \\t``, ``\\u00xx`` otherwise),
   non-ASCII kept or, with ``ascii_only``, written as lower-case ``\\uxxxx``
   escapes of its UTF-16 code units (so characters beyond the basic plane
-  become surrogate pairs);
+  become surrogate pairs; DEL is escaped too, as JSON writers do in ASCII
+  mode);
 * numbers are the shortest decimal that reads back as the same double, with
   at least one fractional digit (``150000.0``, ``387766.77``), ``NaN`` and
   ``Infinity`` as such;
@@ -28,7 +29,7 @@ _SHORT_ESCAPES = [("\\", "\\\\"), ('"', '\\"'), ("\b", "\\b"), ("\f", "\\f"),
                   ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")]
 _SHORT_CODES = {ord(a) for a, _ in _SHORT_ESCAPES}
 _NEEDS_ESCAPE = '[\\x00-\\x1f"\\\\]'
-_NON_ASCII = "[^\\x00-\\x7f]"
+_NON_ASCII = "[^\\x00-\\x7e]"
 
 
 def _escape_body(c: Column) -> Column:
@@ -46,7 +47,7 @@ def _ascii_escape(c: Column) -> Column:
     units = F.regexp_extract_all(F.hex(F.encode(c, "UTF-16BE")), F.lit("(.{4})"), 1)
     as_text = F.transform(
         units,
-        lambda u: F.when(u < F.lit("0080"), F.char(F.conv(u, 16, 10).cast("bigint")))
+        lambda u: F.when(u < F.lit("007F"), F.char(F.conv(u, 16, 10).cast("bigint")))
         .otherwise(F.concat(F.lit("\\u"), F.lower(u))))
     return F.when(c.rlike(_NON_ASCII), F.array_join(as_text, "")).otherwise(c)
 
