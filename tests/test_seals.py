@@ -30,7 +30,7 @@ def python_seal(c, a, s, e, m, n, t):
     return hashlib.sha256(text.encode("utf-8")).hexdigest()
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(texts, texts, texts, texts, texts, st.one_of(st.none(), amounts),
                           st.one_of(st.none(), times)), min_size=1, max_size=40))
 def test_ledger_seal_matches_python(spark, rows):
@@ -40,7 +40,7 @@ def test_ledger_seal_matches_python(spark, rows):
     assert got == [python_seal(*r) for r in rows]
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=15, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.text(max_size=20)), min_size=1, max_size=50))
 def test_json_string_both_forms(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
@@ -50,7 +50,7 @@ def test_json_string_both_forms(spark, values):
         assert b == ("null" if v is None else json.dumps(v))
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=15, deadline=None)
 @given(st.lists(st.floats(allow_nan=False, allow_infinity=False, min_value=1e-300,
                           max_value=1e300), min_size=1, max_size=50))
 def test_shortest_decimal_round_trips(spark, values):
