@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txaudit.operators.joins import sized_broadcast
@@ -170,10 +170,7 @@ def assemble_features(rows: DataFrame) -> DataFrame:
 def class_weights(labels: DataFrame, label: str = "es_sospechosa") -> DataFrame:
     """Weight n / (classes × class count) per class."""
     counts = labels.groupBy(label).agg(F.count(F.lit(1)).alias("filas"))
-    w = F.sum("filas").over(_whole()) / (F.count(F.lit(1)).over(_whole()) * F.col("filas"))
+    # A window over the few class rows (one per class) gives n and c.
+    every = Window.partitionBy()
+    w = F.sum("filas").over(every) / (F.count(F.lit(1)).over(every) * F.col("filas"))
     return counts.select(label, "filas", w.cast("double").alias("peso"))
-
-
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy()
