@@ -9,6 +9,7 @@ import json
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from txaudit.functions.canonical_json import canonical_text
@@ -85,3 +86,23 @@ def test_export_rewrites_only_exported_months(spark, sf01, scratch):
     assert set(on_disk) == set(before)
     assert on_disk["2024-06"] == '{"reporte_id": "nuevo"}'
     assert all(on_disk[p] == v for p, v in before.items() if p != "2024-06")
+
+
+def test_built_reports_agree_with_statistics_and_alerts(spark, sf01):
+    from txaudit.operators import alerts as al
+    from txaudit.operators import statistics as st
+    current = current_ledger(read_table(spark, sf01, LEDGER)).cache()
+    clientes = read_table(spark, sf01, CUSTOMERS)
+    built = {r["periodo"]: r for r in dc.report_build(current, clientes, AS_OF).collect()}
+    stats = {r["periodo"]: r for r in st.all_period_stats(current).collect()}
+    assert set(built) == set(stats)
+    for p, r in built.items():
+        e = r["estadisticas"]
+        assert e["total_transacciones"] == stats[p]["total_transacciones"]
+        assert e["total_monto_clp"] == stats[p]["total_monto"]
+        assert float(e["monto_promedio"]) == pytest.approx(stats[p]["monto_promedio"], abs=0.006)
+        y, m = (int(x) for x in p.split("-"))
+        want = [(a["event_id"], a["tipo_alerta"])
+                for a in al.period_alerts(current, clientes, y, m).collect()]
+        assert [(a["event_id"], a["tipo_alerta"]) for a in r["alertas_regulatorias"]] == want
+        assert r["total_alertas_regulatorias"] == len(want)
