@@ -4,9 +4,9 @@
 2. Shingles meet in buckets, which tell each document the ones that others hold
    too. A set that shares too few of its shingles can't link to any.
 3. The rest are dealt into parts by shingle hash, with the exclusive-or of each
-   part's hashes as its parity. Sets that differ in at most ``k`` shingles agree
-   in one of their first ``k + 1`` filled parts, where ``k`` follows from the
-   sizes: a join on band of sizes, part and parity finds every pair.
+   part's hashes as its parity. Sets that differ in at most ``k`` shingles differ
+   in at most ``k`` parts, where ``k`` follows from the sizes: a join on band of
+   sizes, part and parity, by the rarest ``k + 1``, finds every pair.
 4. One-bit parities bound the difference of a pair from below; what passes is
    verified on the shingles themselves.
 """
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -34,9 +34,11 @@ BUCKET = 2_000_000
 _ROWS = 4096
 _HASH_BITS = 52
 _SKETCH_BITS = 2048
-#: Ratio of the sizes in one band, the largest that two linked sets can have.
+#: Largest ratio of the sizes of two linked sets, and of those in one band.
 _RATIO = 100 / PERCENT
+_BAND = _RATIO ** 2
 _ANY = np.int64(-1 << 63)
+_FEW, _TILE = 30, 1000
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -106,7 +108,7 @@ def _rows(shingle: np.ndarray, doc: np.ndarray, bucket: np.ndarray,
           kind: type) -> Iterator[pa.RecordBatch]:
     if not len(bucket):
         return
-    order = np.lexsort((doc, bucket)) if kind is np.uint64 else np.argsort(bucket, kind="stable")
+    order = np.lexsort((doc, bucket))  # runs of one document take little room
     bucket = bucket[order]
     starts = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
     offsets = np.append(starts, len(bucket))
@@ -145,39 +147,59 @@ def _shared(buckets: int):
     return find
 
 
-def _band(size: int) -> int:
-    return int(np.floor(np.log(size) / np.log(_RATIO) + 1e-9))
+def _bands(size: int) -> list[int]:
+    """The bands of sizes in which a set meets its partners: its own, and the
+    next if a set in that can be similar enough."""
+    own = int(np.floor(np.log(size) / np.log(_BAND) + 1e-9))
+    return [own, own + 1] if size * _RATIO >= _BAND ** (own + 1) - 1e-6 else [own]
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The join keys of each set: for its own band of sizes and the next."""
+    """The filled parts of each set as join keys, by band; with the number of
+    them, and ``most``, in how many of them a partner can differ."""
     for batch in batches:
-        nodes, sizes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        sets = batch.column(2)
-        keys, owners = [], []
-        for node, n, own in zip(nodes, sizes, sets):
+        rows = []
+        for node, n, own in zip(batch.column(0).to_numpy(), batch.column(1).to_numpy(),
+                                batch.column(2)):
             shingle = mix(own.values.to_numpy().view(np.uint64))
-            alone = n - len(shingle)
-            for band in (_band(n), _band(n) + 1):
-                largest = int(np.ceil(_RATIO ** (band + 1)))
-                # A pair of sizes a and b that links differs in at most this many shingles;
-                # those that only this document holds are among them.
+            for band in _bands(n):
+                largest = int(np.ceil(_BAND ** (band + 1)))
+                # Shingles that only this document holds are part of any difference.
                 most = int((n + min(largest, n * _RATIO)) * (100 - PERCENT)
-                           // (100 + PERCENT)) - alone
+                           // (100 + PERCENT)) - (n - len(shingle))
                 if most < 0:
                     continue
-                parts = max(64, int(0.6 * largest))
-                part = (shingle % np.uint64(parts)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                starts = np.flatnonzero(np.diff(part[order], prepend=-1))[:most + 1]
-                ends = np.flatnonzero(np.diff(part[order], prepend=-1))
-                parity = np.bitwise_xor.reduceat(shingle[order], ends)[:most + 1]
-                where = part[order][starts].astype(np.uint64) + (np.uint64(band) << np.uint64(40))
-                keys.append(mix(parity ^ mix(where)))
-                owners.append(np.full(len(starts), node))
-        if keys:
+                part = shingle % np.uint64(max(64, int(0.45 * largest)))
+                order = np.argsort(part)
+                part = part[order]
+                starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+                parity = np.bitwise_xor.reduceat(shingle[order], starts)
+                key = mix(parity ^ mix(part[starts] + (np.uint64(band) << np.uint64(40))))
+                rows.append((key.view(np.int64), *(np.full(len(key), x) for x in
+                                                   (node, band, len(key), most))))
+        if rows:
             yield pa.RecordBatch.from_pydict({
-                "key": np.concatenate(keys).view(np.int64), "node": np.concatenate(owners)})
+                name: pa.array(np.concatenate(c), kind) for name, kind, c in zip(
+                    ("key", "node", "band", "filled", "most"),
+                    (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()), zip(*rows))})
+
+
+def _join_keys(sets: DataFrame) -> DataFrame:
+    """``key``, ``node`` and ``count``, the number of sets with that key, such that
+    any two sets that may link share a key.
+
+    Of two sets that differ in ``most`` parts at most, the ``most + 1`` rarest
+    keys hold a common one. Rare keys leave little to compare, and passages that
+    many documents share make common ones.
+    """
+    every = materialize(sets.mapInArrow(
+        _sketches, "key long, node long, band int, filled int, most int"))
+    groups = every.groupBy("key").count().where("count > 1")
+    own = Window.partitionBy("node", "band")
+    return materialize(every.join(groups, "key").select(
+        "*", F.row_number().over(own.orderBy("count", "key")).alias("rank"),
+        F.count("*").over(own).alias("common"))
+        .where("rank <= most + 1 - (filled - common)").select("key", "node", "count"))
 
 
 @F.pandas_udf(ArrayType(LongType()))
@@ -197,14 +219,20 @@ def _common(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are similar enough."""
-    side = lambda x: sets.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"),
-                                 F.col("shingles").alias(f"set_{x}"))
-    common = _common("set_a", "set_b")
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
+    """Those of ``pairs`` (a, b) whose sets are similar enough. Only pairs that
+    their bit sketches leave open are compared by their shingles."""
+    side = lambda x, *columns: sets.select(F.col("node").alias(x), *(
+        F.col(c).alias(f"{c}_{x}") for c in columns))
+    differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda total, x: total + x) + F.col("alone_a") + F.col("alone_b")
+    size = F.col("n_a") + F.col("n_b")
+    sketched = ("n", "alone", "bits")
+    close = (pairs.join(side("a", *sketched), "a").join(side("b", *sketched), "b")
+             .where((100 + PERCENT) * differ <= (100 - PERCENT) * size).select("a", "b", "n_a", "n_b"))
+    common = _common("shingles_a", "shingles_b")
+    return (close.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
             .select("a", "b", "n_a", "n_b", common.alias("common"))
-            .where((100 + PERCENT) * F.col("common") >= PERCENT * (F.col("n_a") + F.col("n_b")))
-            .select("a", "b"))
+            .where((100 + PERCENT) * F.col("common") >= PERCENT * size).select("a", "b"))
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -231,6 +259,47 @@ def connected(edges: DataFrame) -> DataFrame:
         state = now
 
 
+def _close(table: pa.Table) -> pa.Table:
+    """Pairs of two components whose bit sketches allow a link, in one tile."""
+    table = table.combine_chunks()
+    node, component, n, alone = (table.column(c).to_numpy() for c in
+                                 ("node", "component", "n", "alone"))
+    bits = np.stack(table.column("bits").to_numpy()).view(np.uint64)
+    found = []
+    for i in range(0, len(node), 64):
+        block = slice(i, i + 64)
+        differ = sum(np.bitwise_count(bits[block, None, k] ^ bits[None, :, k]).astype(np.int64)
+                     for k in range(bits.shape[1])) + alone[block, None] + alone[None, :]
+        x, y = np.nonzero(
+            ((100 + PERCENT) * differ <= (100 - PERCENT) * (n[block, None] + n[None, :]))
+            & (component[block, None] != component[None, :]) & (node[block, None] < node[None, :]))
+        found.append((node[block][x], node[y]))
+    a, b = (np.concatenate(c) for c in zip(*found))
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _open_pairs(rest: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of ``rest`` (key, node, component, size of the key's group) with
+    one key and two components.
+
+    Few sets to a key are joined. More are compared in tiles of _TILE by _TILE
+    sketches, and only the pairs that may link become rows.
+    """
+    few = rest.where(F.col("size") <= _FEW)
+    side = lambda x: few.select("key", F.col("node").alias(x), F.col("component").alias(f"c_{x}"))
+    joined = side("a").join(side("b"), "key").where("a < b AND c_a != c_b").select("a", "b")
+    slots = F.ceil(F.col("size") / _TILE)
+    own = F.pmod(F.xxhash64("node"), slots)
+    tiled = (rest.where(F.col("size") > _FEW)
+             .select("key", "node", "component", own.alias("own"),
+                     F.explode(F.sequence(F.lit(0).cast("long"), slots - 1)).alias("other"))
+             .join(sets.select("node", "n", "alone", "bits"), "node")
+             .groupBy("key", F.least("own", "other").alias("row"),
+                      F.greatest("own", "other").alias("column"))
+             .applyInArrow(_close, "a long, b long"))
+    return joined.unionByName(tiled).distinct()
+
+
 def _candidates(own: DataFrame, prints: DataFrame, classes: DataFrame) -> DataFrame:
     """The sets that may link: ``node``, its size ``n`` and the ``shingles`` that
     other documents hold too."""
@@ -257,37 +326,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         _prints, "id long, n_shingles long, low long, high long"))
     classes = materialize(prints.where("n_shingles > 0 AND id IS NOT NULL")
                           .groupBy("low", "high", "n_shingles").agg(F.min("id").alias("node")))
-    sets = materialize(_candidates(own.where("id IS NOT NULL"), prints, classes))
-    keys = materialize(sets.mapInArrow(_sketches, "key long, node long"))
-
-    # First, each set against the one it shares most keys with among those that
-    # lead a key: copies of one text all meet there, without all their pairs.
-    leads = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")) \
-        .where("b != last").select("key", "b")
-    best = (keys.join(leads, "key").where("node != b").groupBy("node", "b").count()
-            .groupBy("node").agg(F.max(F.struct("count", -F.col("b"))).alias("best"))
-            .select(F.col("node").alias("a"), (-F.col("best.col2")).alias("b")))
-    links = materialize(_links(best, sets))
+    sets = _candidates(own.where("id IS NOT NULL"), prints, classes)
+    sets = materialize(sets.select("node", "n", "shingles", _bits("shingles").alias("bits"),
+                                   (F.col("n") - F.size("shingles")).alias("alone")))
+    keys = _join_keys(sets)
+
+    # First, each set against the most typical of those that it shares a key with,
+    # by how many sets hold its keys. Copies with edits of their own meet at the
+    # text that they come from, without all their pairs.
+    typical = keys.groupBy("node").agg(F.sum("count").alias("weight"))
+    weighted = materialize(keys.join(typical, "node").select("key", "node", "weight"))
+    leads = weighted.groupBy("key").agg(F.max(F.struct("weight", -F.col("node"))).alias("lead"))
+    pairs = weighted.join(leads, "key").select(
+        F.col("node").alias("a"), (-F.col("lead.col2")).alias("b")).where("a != b").distinct()
+    links = materialize(_links(pairs, sets))
     parts = connected(links)
 
     # Then all pairs that share a key but no component yet.
-    placed = keys.join(parts, "node", "left").select(
+    placed = weighted.join(parts, "node", "left").select(
         "key", "node", F.coalesce("component", "node").alias("component"))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("x"),
-                                          F.max("component").alias("y")).where("x != y")
-    rest = materialize(placed.join(open_keys.select("key"), "key"))
-    sketched = sets.select("node", "n", F.size("shingles").alias("s"), _bits("shingles").alias("bits"))
-    side = lambda x: rest.select("key", F.col("node").alias(x), F.col("component").alias(f"c_{x}"))
-    pairs = side("a").join(side("b"), "key").where("a < b AND c_a != c_b").select("a", "b").distinct()
-    one = lambda x: sketched.select(*(F.col(c).alias(x if c == "node" else f"{c}_{x}")
-                                      for c in sketched.columns))
-    differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                         F.lit(0), lambda total, x: total + x)
-    alone = F.col("n_a") - F.col("s_a") + F.col("n_b") - F.col("s_b")
-    close = (pairs.join(one("a"), "a").join(one("b"), "b")
-             .where((100 + PERCENT) * (differ + alone)
-                    <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b"))).select("a", "b"))
-    parts = connected(links.unionByName(_links(close, sets)))
+                                          F.max("component").alias("y"),
+                                          F.count("*").alias("size")).where("x != y")
+    rest = materialize(placed.join(open_keys.select("key", "size"), "key"))
+    pairs = _open_pairs(rest, sets)
+    parts = connected(links.unionByName(_links(pairs, sets)))
 
     named = classes.join(parts, "node", "left").select(
         "low", "high", F.coalesce("component", "node").alias("component"))
