@@ -11,6 +11,7 @@ import os
 import re
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from txaudit.sources.tables import read_table
 
 #: Pieces that one task packs: enough that its last, half-empty sequence does not matter.
 SHARE = 50_000
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 600_000
 #: White space to Python but not to the tokenizer's pattern.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
 
@@ -31,7 +32,8 @@ class _Encoder:
     """Token ids of texts as little-endian unsigned 32-bit integers.
 
     The tokenizer never joins characters across white space, so each word is
-    encoded once and looked up from then on.
+    encoded once and looked up from then on. Where it drops case and keeps
+    punctuation apart, words that differ in those alone are encoded once too.
     """
 
     def __init__(self, path: str):
@@ -39,25 +41,42 @@ class _Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        found = [self.tokenizer.encode(t, add_special_tokens=False).ids
-                 for t in texts] if len(texts) == 1 else [
-            e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        return [np.array(ids, "<u4").tobytes() for ids in found]
+        self.drops_case = self.encode("Ab") == self.encode("ab")
+        self.splits = self.encode("ab,") == self.encode("ab") + self.encode(",")
+
+    def encode(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
+
+    def word(self, word: str) -> bytes:
+        found = self.known.get(word)
+        if found is None:
+            bare = word.rstrip(",.")
+            if self.splits and bare != word and bare.isalpha():
+                found = self.word(bare) + self.word(word[len(bare):])
+            else:
+                found = self.encode(word)
+            self.known[word] = found
+        return found
 
     def __call__(self, text: str) -> bytes:
         if _ODD_SPACE.search(text):
-            return self.encode([text])[0]
-        words = text.split()
+            return self.encode(text)
+        # Python writes a capital sigma at the end of a word in a form of its own.
+        words = (text.lower() if self.drops_case and "\u03a3" not in text else text).split()
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
-        missing = list(set(words).difference(self.known))
-        if missing:
-            self.known.update(zip(missing, self.encode(missing)))
+        for word in set(words).difference(self.known):
+            self.word(word)
         return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> _Encoder:
+    """The encoder of a Python worker, which serves one task after another."""
+    return _Encoder(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
                  text_col: str = "text", capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """The token ids of each text, ended by ``end_id``, in pieces of at most
@@ -70,7 +89,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _Encoder(tokenizer)
+        encoder = _encoder(tokenizer)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = []
