@@ -97,8 +97,8 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     lines = (_documents(docs, id_col, text_col)
              .select("doc", F.posexplode(F.split("body", "\n", -1)).alias("pos", "line"))
              .where(key != "").select(F.xxhash64(key).alias("line_hash"), "doc", "pos"))
-    # Rows repeated whole are one document.
-    lines = materialize(lines.repartitionByRange("line_hash", "doc", "pos")
+    # Written first, as finding the ranges would otherwise read every text again.
+    lines = materialize(materialize(lines).repartitionByRange("line_hash", "doc", "pos")
                         .sortWithinPartitions("line_hash", "doc", "pos"))
     edges = lines.mapInArrow(_edges, "part int, line_hash long, first_doc long, last_doc long,"
                                      " documents long").collect()
