@@ -1,5 +1,4 @@
-"""The current ledger: the reduction rule, and the pruned read taking the
-same result whether or not its candidate set is small enough to broadcast."""
+"""The current ledger: the reduction rule, and the pruned read with its result."""
 
 from __future__ import annotations
 
@@ -8,7 +7,6 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from txaudit.operators import joins
 from txaudit.operators.ledger import current_ledger, current_ledger_where, in_month
 from txaudit.sources.tables import LEDGER, read_table
 
@@ -31,20 +29,10 @@ def test_latest_load_wins_with_null_lowest_ties(spark):
     assert got == {"E": (Decimal(2), "h"), "F": (Decimal(5), "z")}
 
 
-def test_pruned_read_equals_full_reduction_on_both_paths(spark, sf01):
+def test_pruned_read_equals_full_reduction(spark, sf01):
     ledger = read_table(spark, sf01, LEDGER)
     pred = in_month(F.col("timestamp"), 2024, 3)
     full = current_ledger(ledger).filter(pred)
-    small = current_ledger_where(ledger, pred)
-    large = current_ledger_where(ledger, pred, max_candidates=1)
+    pruned = current_ledger_where(ledger, pred)
     assert full.count() > 0
-    assert full.exceptAll(small).count() == 0 and small.exceptAll(full).count() == 0
-    assert full.exceptAll(large).count() == 0 and large.exceptAll(full).count() == 0
-
-
-def test_sized_broadcast_only_below_bound(spark):
-    df = spark.range(10)
-    assert "broadcast" in joins.sized_broadcast(df, 10)._jdf.queryExecution().logical() \
-        .toString().lower()
-    assert "broadcast" not in joins.sized_broadcast(df, 9)._jdf.queryExecution().logical() \
-        .toString().lower()
+    assert full.exceptAll(pruned).count() == 0 and pruned.exceptAll(full).count() == 0

@@ -7,10 +7,11 @@ read, never values.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txaudit.operators.joins import sized_broadcast
 
 # Keywords of sensitive column names, in match order: the first one contained
 # in the lower-cased name is the reason reported.
@@ -47,17 +48,9 @@ def sensitive_columns(columns: DataFrame, keywords: list[str] | None = None) ->
                     "data_type", "motivo"))
 
 
-# The policy names a handful of roles; a larger one is not a role policy.
-MAX_POLICY_ROLES = 10_000
-
-
 def policy_roles(policy: DataFrame) -> list[str]:
-    """The distinct roles the policy names, sorted (a small, checked list)."""
-    rows = (policy.select("role").distinct().orderBy("role")
-            .limit(MAX_POLICY_ROLES + 1).collect())
-    if len(rows) > MAX_POLICY_ROLES:
-        raise ValueError(f"the role policy names more than {MAX_POLICY_ROLES} roles")
-    return [r["role"] for r in rows]
+    """The distinct roles the policy names, sorted."""
+    return [r["role"] for r in policy.select("role").distinct().orderBy("role").collect()]
 
 
 def role_privileges(policy: DataFrame, roles: DataFrame, grants: DataFrame,
@@ -65,8 +58,8 @@ def role_privileges(policy: DataFrame, roles: DataFrame, grants: DataFrame,
     """For each catalog and each role the policy names: whether the role
     exists and its sorted distinct privileges over all tables."""
     catalogs = columns.select("table_catalog").distinct()
-    pairs = catalogs.select("table_catalog", F.explode(F.array(*[
-        F.lit(r) for r in policy_roles(policy)]).cast("array<string>")).alias("rol"))
+    pairs = catalogs.select("table_catalog", F.explode(F.from_json(
+        F.lit(json.dumps(policy_roles(policy))), "array<string>")).alias("rol"))
     present = roles.select("table_catalog", F.col("rolname").alias("rol"),
                            F.lit(True).alias("_existe")).distinct()
     held = (grants.groupBy("table_catalog", F.col("grantee").alias("rol"))
@@ -85,7 +78,7 @@ def privilege_violations(policy: DataFrame, role_privs: DataFrame) -> DataFrame:
     rules = policy.select(F.col("role").alias("rol"), F.col("privilege_type").alias("privilegio"),
                           "required").distinct()
     existing = role_privs.filter("existe")
-    checks = existing.join(sized_broadcast(rules), "rol")
+    checks = existing.join(rules, "rol")
     holds = F.array_contains(F.col("privilegios"), F.col("privilegio"))
     tipo = (F.when(~F.col("required") & holds, F.lit(ALERTA))
             .when(F.col("required") & ~holds & (F.size("privilegios") > 0), F.lit(ADVERTENCIA)))

@@ -11,7 +11,7 @@ Events matching no rule raise nothing.  Thresholds apply to ``monto`` in
 whatever currency it is stated.
 
 Only rule 2 needs the customer table, and only its blocked customers.  So
-the ledger is joined to that (usually small, size-checked) set, alerts are
+the ledger is joined to that (usually small) set, alerts are
 classified, and only the alerted rows are joined to all customers to carry
 their ``kyc_status``; the full ledger never meets the full customer table.
 """
@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txaudit.operators.joins import sized_broadcast
 from txaudit.operators.ledger import in_month, period_of
 
 DEFAULT_UMBRAL = 10_000_000
@@ -60,7 +59,7 @@ def classify_alerts(rows: DataFrame, clientes: DataFrame, umbral=DEFAULT_UMBRAL,
                     alto_monto=DEFAULT_ALTO_MONTO, carry_kyc: bool = True) -> DataFrame:
     """Alerted ``rows`` with ``tipo_alerta`` (and ``kyc_status`` unless
     ``carry_kyc`` is false) added."""
-    blocked = sized_broadcast(blocked_customers(clientes))
+    blocked = blocked_customers(clientes)
     flagged = rows.join(blocked, "cliente_id", "left")
     rule = alert_rule(F.col("monto"), F.coalesce(F.col("_bloqueado"), F.lit(False)),
                       F.col("estado"), umbral, alto_monto)

@@ -26,9 +26,8 @@ from txaudit.operators.alerts import DEFAULT_ALTO_MONTO, classify_alerts
 from txaudit.operators.ledger import ntz, period_of
 from txaudit.operators.statistics import DEFAULT_UMBRAL
 
-# Default author and regulations named in the report header (both are parameters).
+# Default author named in the report header.
 GENERADO_POR = "txaudit, informe regulatorio mensual"
-NORMATIVA = ["CMF Chile", "Ley 19.913", "Ley 19.628", "Ley 21.719"]
 
 INTEGRO = "INTEGRO"
 ALTERADO = "ALTERADO"
@@ -61,7 +60,6 @@ def report_build(current: DataFrame, clientes: DataFrame, as_of: dt.datetime,
     """One nested document per month (every ledger month by default); a
     requested month without ledger rows gets a document of zeros."""
     spark = current.sparkSession
-    normativa = NORMATIVA if normativa is None else normativa
     iso, hhmmss = _as_of_text(as_of)
     wanted = _months_frame(spark, current, months)
     rows = current.withColumn("periodo", period_of(F.col("timestamp")))
@@ -71,7 +69,7 @@ def report_build(current: DataFrame, clientes: DataFrame, as_of: dt.datetime,
     stats = rows.groupBy("periodo").agg(
         F.count(F.lit(1)).alias("total_transacciones"),
         F.sum(monto).alias("total_monto_clp"),
-        F.round(F.avg(monto), 2).cast("decimal(20,2)").alias("monto_promedio"),
+        F.round(F.sum(monto) / F.count(monto), 2).cast("decimal(20,2)").alias("monto_promedio"),
         F.count_if(estado == "APPROVED").alias("aprobadas"),
         F.count_if(estado == "REJECTED").alias("rechazadas"),
         F.count_if(estado == "REVERSED").alias("revertidas"),
@@ -99,7 +97,7 @@ def report_build(current: DataFrame, clientes: DataFrame, as_of: dt.datetime,
         "periodo",
         F.lit(iso).alias("generado_en"),
         F.lit(generado_por).alias("generado_por"),
-        F.array(*[F.lit(n) for n in normativa]).cast("array<string>").alias("normativa"),
+        F.array(*[F.lit(n) for n in normativa or []]).cast("array<string>").alias("normativa"),
         estadisticas.alias("estadisticas"),
         F.size(lista).cast("bigint").alias("total_alertas_regulatorias"),
         lista.alias("alertas_regulatorias"))
@@ -217,8 +215,8 @@ def export_documents(reports: DataFrame, path: str) -> DataFrame:
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("periodo").text(path))
     spark = reports.sparkSession
-    back = (spark.read.option("wholetext", "true").text(path)
+    back = (spark.read.text(path, wholetext=True)
             .select(F.col("periodo").cast("string").alias("periodo"),
-                    F.regexp_replace(F.col("value"), "\n$", "").alias("contenido_json")))
+                    F.regexp_replace(F.col("value"), r"\n\z", "").alias("contenido_json")))
     return (back.join(chosen.select("periodo", "reporte_id"), "periodo")
             .select("periodo", "reporte_id", "contenido_json"))

@@ -9,26 +9,24 @@ them is a narrow map over the rows.
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txaudit.operators.joins import sized_broadcast
 
 CATEGORICAL = ["moneda", "kyc_status", "tipo_cuenta"]
 TIME_FEATURES = ["hora_del_dia", "dia_semana", "es_fin_semana"]
 SUSPICIOUS_STATUSES = ["REJECTED", "REVERSED"]
-# Distinct values above which a column is not treated as a category.
-MAX_CATEGORIES = 10_000
 
 
 def training_set(current: DataFrame, clientes: DataFrame, cuentas: DataFrame) -> DataFrame:
     """Each current-ledger transaction with a status, with its customer's KYC
     status and its account's type; the narrow lookup sides are broadcast
     when their size allows."""
-    kyc = sized_broadcast(clientes.select(F.col("cliente_id").alias("_cid"), "kyc_status"))
-    tipo = sized_broadcast(cuentas.select(F.col("cuenta_id").alias("_aid"), "tipo_cuenta"))
+    kyc = clientes.select(F.col("cliente_id").alias("_cid"), "kyc_status")
+    tipo = cuentas.select(F.col("cuenta_id").alias("_aid"), "tipo_cuenta")
     tx = current.filter(F.col("estado").isNotNull())
     return (tx.join(kyc, tx["cliente_id"] == kyc["_cid"], "left")
             .join(tipo, tx["cuenta_id"] == tipo["_aid"], "left")
@@ -74,10 +72,7 @@ def fit_categories(rows: DataFrame, columns: list[str] = CATEGORICAL) -> dict[st
     """Distinct non-null values of each column, in code-point order."""
     out = {}
     for c in columns:
-        vals = (rows.filter(F.col(c).isNotNull()).select(c).distinct()
-                .limit(MAX_CATEGORIES + 1).collect())
-        if len(vals) > MAX_CATEGORIES:
-            raise ValueError(f"{c} has more than {MAX_CATEGORIES} distinct values")
+        vals = rows.filter(F.col(c).isNotNull()).select(c).distinct().collect()
         out[c] = sorted((r[c] for r in vals), key=lambda s: s.encode("utf-32-be"))
     return out
 
@@ -94,9 +89,14 @@ def indicator_columns(categories: dict[str, list[str]]) -> list[Column]:
 
 def one_hot(rows: DataFrame, categories: dict[str, list[str]]) -> DataFrame:
     """Long form: one row per (event_id, indicator)."""
-    names = indicator_names(categories)
-    pairs = F.arrays_zip(F.array(*[F.lit(n) for n in names]).alias("indicador"),
-                         F.array(*indicator_columns(categories)).alias("valor"))
+    def indicators(c: str) -> Column:
+        # One array literal for a column, so that thousands of values stay one expression.
+        values = F.from_json(F.lit(json.dumps(categories.get(c, []))), "array<string>")
+        return F.transform(values, lambda v: F.struct(
+            F.concat(F.lit(f"{c}_"), v).alias("indicador"),
+            F.coalesce((F.col(c) == v).cast("int"), F.lit(0)).alias("valor")))
+
+    pairs = F.concat(*map(indicators, CATEGORICAL))
     return (rows.select("event_id", F.explode(pairs).alias("p"))
             .select("event_id", F.col("p.indicador").alias("indicador"),
                     F.col("p.valor").alias("valor")))

@@ -29,7 +29,9 @@ _PREFERENCE = ["procesado_en", "estado", "monto", "hash_evento",
 def current_ledger(ledger: DataFrame) -> DataFrame:
     """One row per ``event_id`` with the nine ledger columns (see module doc)."""
     best = F.max(F.struct(*[F.col(c) for c in _PREFERENCE])).alias("best")
-    return (ledger.groupBy("event_id").agg(best)
+    # Dealt out before it is grouped, the ledger is sorted once; few loads repeat,
+    # so combining them on the map side first would only add a second sort.
+    return (ledger.repartition("event_id").groupBy("event_id").agg(best)
             .select("event_id", *[F.col(f"best.{c}").alias(c) for c in LEDGER_COLUMNS[1:]]))
 
 
@@ -62,19 +64,12 @@ def period_label(year: int, month: int) -> str:
     return f"{year:04d}-{month:02d}"
 
 
-def current_ledger_where(ledger: DataFrame, predicate: Column,
-                         max_candidates: int = 1_000_000) -> DataFrame:
+def current_ledger_where(ledger: DataFrame, predicate: Column) -> DataFrame:
     """Current-ledger rows that satisfy ``predicate``.
 
-    An event's current row can only satisfy the predicate if one of its
-    loads does, so the events with a matching load are found first with the
-    predicate pushed down to the scan.  When they are few (checked, at most
-    ``max_candidates``) only their loads are reduced, through a broadcast
-    semi-join that filters the ledger on the map side; otherwise the whole
-    ledger is reduced and then filtered.
+    An event's current row can only satisfy the predicate if one of its loads
+    does, so only the events with a matching load are reduced. The predicate
+    reaches the scan that finds them, and adaptive execution picks the join.
     """
-    candidates = ledger.filter(predicate).select("event_id").distinct()
-    if candidates.limit(max_candidates + 1).count() <= max_candidates:
-        loads = ledger.join(F.broadcast(candidates), "event_id", "left_semi")
-        return current_ledger(loads).filter(predicate)
-    return current_ledger(ledger).filter(predicate)
+    candidates = ledger.filter(predicate).select("event_id")
+    return current_ledger(ledger.join(candidates, "event_id", "left_semi")).filter(predicate)

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txaudit.operators.alerts import check_limit, classify_alerts
-from txaudit.operators.joins import sized_broadcast
 from txaudit.operators.ledger import period_of
 from txaudit.operators.statistics import DEFAULT_UMBRAL, all_period_stats
 
@@ -66,7 +65,7 @@ def report_reconciliation(reports: DataFrame, current: DataFrame, clientes: Data
     """Stored report totals against the same month recomputed from the
     current ledger.  Statistics and alert counts are aggregated per month
     once, then joined to the (few) stored reports."""
-    months = sized_broadcast(reports.select("periodo").distinct())
+    months = reports.select("periodo").distinct()
     current = (current.withColumn("_periodo", period_of(F.col("timestamp")))
                .join(months.withColumnRenamed("periodo", "_periodo"), "_periodo", "left_semi")
                .drop("_periodo"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txaudit.operators import documents as dc
 from txaudit.plans.common import as_of_or_default, ledger_now
-from txaudit.session import work_dir
+from txaudit.session import materialize, path_exists, work_dir
 from txaudit.sources.tables import CUSTOMERS, REPORTS, read_table
 
 
@@ -45,12 +45,14 @@ def regulatory_report(spark: SparkSession, data_dir: str, as_of: dt.datetime | N
     out = out_dir or work_dir(spark, "regulatory_report")
     stored = read_table(spark, data_dir, REPORTS)
     sealed = dc.report_seal(report_build(spark, data_dir, as_of, months))
-    appended = dc.new_reports(sealed, stored, as_of)
     table = os.path.join(out, "reportes_regulatorios")
+    if path_exists(spark, table):
+        # An earlier run into the same folder has stored its reports there.
+        stored = stored.unionByName(spark.read.parquet(table), allowMissingColumns=True)
+    appended = materialize(dc.new_reports(sealed, stored, as_of))
     appended.write.mode("append").parquet(table)
-    written = spark.read.parquet(table)
-    dc.export_documents(written, os.path.join(out, "export"))
-    return written
+    dc.export_documents(spark.read.parquet(table), os.path.join(out, "export"))
+    return appended
 
 
 def report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
