@@ -10,7 +10,7 @@ import pytest
 import feed_reference as ref
 from txaudit.operators import medallion as md
 from txaudit.operators import seals
-from txaudit.sources.feed import decode_messages
+from txaudit.sources.feed import MESSAGE_SCHEMA, decode_messages, is_json_object
 from txaudit.sources.tables import FEED, read_table
 
 
@@ -82,3 +82,38 @@ def test_silver_keeps_first_valid_copy(messages, reference_rows):
                 best[ev["event_id"]] = (key, (p, o, ev["moneda"].strip(" ").upper(),
                                               ts.strftime("%Y-%m")))
     assert got == {k: v[1] for k, v in best.items()}
+
+
+# Payloads made up for this test: (text, is one JSON object, cliente_id, monto).
+PAYLOADS = [
+    ('{"cliente_id": "a", "monto": 1.5}', True, "a", 1.5),
+    ('\n\t{"cliente_id": "a", "monto": 2}\r\n', True, "a", 2.0),
+    ("{'cliente_id': 'a', 'monto': 1}", False, None, None),
+    ('{"cliente_id": "a"} tail', False, None, None),
+    ('{"cliente_id": "a"}{"cliente_id": "b"}', False, None, None),
+    ('{"cliente_id": "a"}, {"cliente_id": "b"}', False, None, None),
+    ('{"cliente_id": "a"}, {"h": 1}] tail', False, None, None),
+    ('{"cliente_id": "a", "monto": "NaN"}', True, "a", None),
+    ('{"cliente_id": "a", "monto": "Infinity"}', True, "a", None),
+    ('{"cliente_id": 7, "monto": -Infinity}', True, None, float("-inf")),
+    ('{"cliente_id": "a", "cliente_id": "b", "monto": 1e3}', True, "b", 1000.0),
+    ('{"cliente_id": {"x": [1]}, "monto": true, "otro": [1, {"y": null}]}', True, None, None),
+    ('[{"cliente_id": "a"}]', False, None, None),
+    ("{}", True, None, None), ("", False, None, None), ("null", False, None, None),
+    (None, False, None, None),
+]
+
+
+def test_payloads_are_decoded_strictly(spark):
+    rows = [(None if p is None else p.encode(), "t", 0, i, dt.datetime(2024, 1, 1))
+            for i, (p, *_rest) in enumerate(PAYLOADS)]
+    decoded = decode_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA))
+    got = {r["offset"]: (r["obj"], r["cliente_id"], r["monto"]) for r in decoded.withColumn(
+        "obj", is_json_object(decoded["raw_value"])).collect()}
+    assert got == {i: tuple(rest) for i, (_p, *rest) in enumerate(PAYLOADS)}
+
+
+def test_not_a_number_is_kept_beside_a_wrong_type(spark):
+    row = (b'{"cliente_id": 7, "monto": NaN}', "t", 0, 0, dt.datetime(2024, 1, 1))
+    got = decode_messages(spark.createDataFrame([row], MESSAGE_SCHEMA)).first()
+    assert got["cliente_id"] is None and got["monto"] != got["monto"]

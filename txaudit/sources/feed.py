@@ -6,11 +6,12 @@ field, a JSON null, a value of another JSON type, or a payload that is not a
 JSON object gives null; a number written as text gives a null ``monto``,
 while ``NaN`` stays ``NaN``.  Strings are kept exactly as sent.
 
-Two built-in parsers are combined.  ``from_json`` reads the values (it
-accepts the non-standard ``NaN`` and ``Infinity`` numbers the producer may
-write) and flags malformed text in a corrupt-record column; ``try_parse_json``
-gives each value's JSON type, so that a number sent where text is expected
-is not silently turned into text.  Both run inside the JVM.
+A payload is parsed once, with ``from_json``, inside an array that a hash of
+the payload closes: ``[payload, {"h": hash}]``.  The hash is found as second
+and last element only if the payload is exactly one JSON value, so text after
+the object, or a second object, is seen.  The fields are read as variants,
+which keep their JSON type: a number sent where text is expected is not
+turned into text, nor the text ``"NaN"`` into a number.
 """
 
 from __future__ import annotations
@@ -38,63 +39,59 @@ MESSAGE_SCHEMA = T.StructType([
 
 BRONZE_COLUMNS = EVENT_FIELDS + ["raw_value", "kafka_timestamp", "offset", "partition"]
 
-_CORRUPT = "_corrupt"
-_PARSE_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
-                  "allowNonNumericNumbers": "true"}
+_CLOSING = "h"
+_PAYLOAD_SCHEMA = T.ArrayType(T.StructType(
+    [T.StructField(f, T.VariantType()) for f in EVENT_FIELDS]
+    + [T.StructField(_CLOSING, T.VariantType())]))
+# NaN and Infinity, which producers may write, are accepted as numbers.
+_PARSE_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
-def _variant(raw: Column) -> Column:
-    return F.try_parse_json(raw)
+def _closing(raw: Column) -> Column:
+    return F.xxhash64(raw)
 
 
-def _json_type(variant: Column, field: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(variant, f"$.{field}", "variant"))
+def _parse(raw: Column) -> Column:
+    closed = F.concat(F.lit("["), raw, F.lit(f', {{"{_CLOSING}": '), _closing(raw).cast("string"),
+                      F.lit("}]"))
+    return F.from_json(closed, _PAYLOAD_SCHEMA, _PARSE_OPTIONS)
 
 
-def _object_test(raw: Column, parsed: Column, variant: Column) -> Column:
-    """One JSON object: strict parse succeeds (or, for payloads with NaN or
-    Infinity, the lenient parse has no corrupt record) and the text opens
-    with ``{``."""
-    opens = F.ltrim(raw).startswith("{")
-    lenient = parsed.isNotNull() & parsed[_CORRUPT].isNull()
-    return F.coalesce(opens & (variant.isNotNull() | lenient), F.lit(False))
+def _payload(raw: Column, parsed: Column) -> Column:
+    """The fields of a payload that is one JSON object, else null."""
+    closing = F.try_variant_get(F.get(parsed, F.lit(1))[_CLOSING], "$", "bigint")
+    whole = (F.size(parsed) == 2) & (closing == _closing(raw)) & raw.rlike(r"^[ \t\n\r]*\{")
+    return F.when(whole, F.get(parsed, F.lit(0)))
+
+
+def _text(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def _number(value: Column) -> Column:
+    kind = F.schema_of_variant(value)
+    return F.when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"),
+                  F.try_variant_get(value, "$", "double"))
 
 
 def is_json_object(raw: Column) -> Column:
     """True when ``raw`` is one JSON object (``NaN``/``Infinity`` allowed)."""
-    return _object_test(raw, F.from_json(raw, _PARSE_SCHEMA, _PARSE_OPTIONS), _variant(raw))
+    return _payload(raw, _parse(raw)).isNotNull()
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Bronze rows: the eight event fields, the payload text and the broker
     coordinates of every message, one row per message row, nothing dropped."""
-    raw = F.col("value").cast("string")
     staged = messages.select(
-        raw.alias("raw_value"),
-        F.col("timestamp").alias("kafka_timestamp"),
-        F.col("offset"), F.col("partition"))
-    staged = staged.select(
-        "*",
-        F.from_json(F.col("raw_value"), _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_p"),
-        _variant(F.col("raw_value")).alias("_v"))
-    staged = staged.withColumn("_obj", _object_test(F.col("raw_value"), F.col("_p"),
-                                                    F.col("_v")))
-    variant = F.col("_v")
-    parsed = F.col("_p")
-    obj = F.col("_obj")
-
-    def text(field: str) -> Column:
-        typed = variant.isNull() | (_json_type(variant, field) == "STRING")
-        return F.when(obj & typed, parsed[field]).alias(field)
-
-    fields = [F.when(obj, parsed["monto"]).alias("monto") if f == "monto" else text(f)
+        F.col("value").cast("string").alias("raw_value"),
+        F.col("timestamp").alias("kafka_timestamp"), "offset", "partition")
+    staged = staged.withColumn("_parsed", _parse(F.col("raw_value")))
+    staged = staged.withColumn("_event", _payload(F.col("raw_value"), F.col("_parsed")))
+    fields = [(_number if f == "monto" else _text)(F.col("_event")[f]).alias(f)
               for f in EVENT_FIELDS]
     return staged.select(*fields, "raw_value", "kafka_timestamp", "offset", "partition")
 
 
 def monto_as_text(raw: Column) -> Column:
     """``monto`` when the payload sends it as a JSON string, else null."""
-    variant = _variant(raw)
-    return F.when(_json_type(variant, "monto") == "STRING",
-                  F.try_variant_get(variant, "$.monto", "string"))
+    return _text(_payload(raw, _parse(raw))["monto"])
