@@ -48,10 +48,20 @@ def test_reload_scores_identically(spark, sf001):
     assert rows.filter(F.col("probabilidad_original") != F.col("probabilidad_recargada")).count() == 0
 
 
-def test_batch_scoring_appends_once(spark, sf001, scratch):
-    at = dt.datetime(2024, 8, 1)
-    first = tr.batch_scoring(spark, sf001, as_of=at, out_dir=scratch)
-    n = first.count()
-    assert n > 0 and first.select("transaction_id").distinct().count() == n
-    again = tr.batch_scoring(spark, sf001, as_of=at, out_dir=scratch)
-    assert again.count() == 0
+def test_jobs_share_one_prediction_table(spark, sf001, tmp_path):
+    """Both jobs, then both again: one row per event, no id twice, nothing
+    added by the reruns, and the first result still reads."""
+    at, out = dt.datetime(2024, 8, 1), str(tmp_path)
+    table = f"{out}/predicciones_modelo"
+    tests = tr.model_training(spark, sf001, as_of=at, out_dir=out)
+    first = sorted(tests.collect())
+    scored = tr.batch_scoring(spark, sf001, as_of=at, out_dir=out)
+    n = scored.count()
+    assert n > len(first) > 0
+    assert scored.select("transaction_id").distinct().count() == n
+    stored = sorted(spark.read.parquet(table).collect())
+    assert len(stored) == n == len({r["id"] for r in stored})
+    assert sorted(tr.model_training(spark, sf001, as_of=at, out_dir=out).collect()) == first
+    assert sorted(tr.batch_scoring(spark, sf001, as_of=at, out_dir=out).collect()) == stored
+    assert sorted(spark.read.parquet(table).collect()) == stored
+    assert sorted(tests.collect()) == first

@@ -7,8 +7,9 @@ saved model (preprocessing included) and the appended test predictions.
 The prepared rows are written as a table before fitting, which cuts the
 lineage and lets a lost executor recompute from storage.
 
-Within one session the fitted model of a data folder is kept, so the
-scoring, importance and persistence jobs reuse it instead of refitting.
+Within one session the fitted model of a data folder is kept while its
+tables stay as they are, so the scoring, importance and persistence jobs
+reuse it instead of refitting.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ from txaudit.operators.ledger import ntz
 from txaudit.plans.common import as_of_or_default
 from txaudit.plans.modeling import training_rows
 from txaudit.session import materialize, path_exists, work_dir
-from txaudit.sources.tables import PREDICTIONS, read_table
+from txaudit.sources.tables import (ACCOUNTS, CUSTOMERS, LEDGER, PREDICTIONS, read_table,
+                                    table_path)
 
 
 @dataclasses.dataclass
@@ -47,11 +49,19 @@ class Trained:
         return spark.read.parquet(os.path.join(self.folder, name))
 
 
+PREDICTION_COLUMNS = ["id", "transaction_id", "probabilidad_sospechosa", "prediccion_binaria",
+                      "timestamp_prediccion"]
+
 _FITTED: dict = {}
 
 
 def _key(spark: SparkSession, data_dir: str):
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    """Session, folder and state of the files that the model is trained on;
+    only file names, sizes and times are read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(data_dir, name) for name in (LEDGER, CUSTOMERS, ACCOUNTS)])
+             .agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))
+    return (spark.sparkContext.applicationId, data_dir, *files.first())
 
 
 def prepare(spark: SparkSession, data_dir: str, folder: str, prueba: float = 0.2,
@@ -128,37 +138,50 @@ def model_persist(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.join(b, "event_id")
 
 
-def append_predictions(scored: DataFrame, stored: list[DataFrame], as_of: dt.datetime,
+def append_predictions(scored: DataFrame, given: DataFrame, as_of: dt.datetime,
                        path: str) -> DataFrame:
-    """Append one prediction row per scored event not yet scored at
-    ``as_of``; ids continue after the largest stored id, so they are unique
-    among all stored predictions.  Returns the appended rows."""
+    """Append to the prediction table at ``path`` one row per scored event
+    that has none at ``as_of``, neither there nor in the ``given``
+    predictions.  Ids continue after the largest stored id.  Returns the
+    stored prediction of every scored event at ``as_of``, so a rerun adds
+    nothing and returns the same rows; stored files are never rewritten."""
     spark = scored.sparkSession
     at = ntz(as_of.strftime("%Y-%m-%d %H:%M:%S.%f"))
-    existing = [s.select("id", "transaction_id", "timestamp_prediccion") for s in stored]
-    if path_exists(spark, path):
-        existing.append(spark.read.parquet(path).select("id", "transaction_id",
-                                                        "timestamp_prediccion"))
-    done = existing[0]
-    for e in existing[1:]:
-        done = done.unionByName(e)
-    base = done.agg(F.max("id").alias("m")).first()["m"]
-    base = -1 if base is None else base
-    fresh = scored.join(done.filter(F.col("timestamp_prediccion") == at)
-                        .select(F.col("transaction_id").alias("event_id")), "event_id", "left_anti")
-    rows = fresh.select((F.lit(base + 1) + F.monotonically_increasing_id()).alias("id"),
-                        F.col("event_id").alias("transaction_id"), "probabilidad_sospechosa",
-                        "prediccion_binaria", at.alias("timestamp_prediccion"))
-    marker = os.path.join(path + "_runs", as_of.strftime("%Y%m%dT%H%M%S%f"))
-    rows.write.mode("overwrite").parquet(marker)
-    written = spark.read.parquet(marker)
-    written.write.mode("append").parquet(path)
-    return written
+
+    def stored() -> DataFrame:
+        rows = given.select(*PREDICTION_COLUMNS)
+        if path_exists(spark, path):
+            rows = rows.unionByName(spark.read.parquet(path))
+        return rows
+
+    before = stored()
+    last = before.agg(F.max("id")).first()[0]
+    first_id = 0 if last is None else last + 1
+    done = before.filter(F.col("timestamp_prediccion") == at).select(
+        F.col("transaction_id").alias("event_id"))
+    (scored.join(done, "event_id", "left_anti")
+     .select((F.lit(first_id) + F.monotonically_increasing_id()).alias("id"),
+             F.col("event_id").alias("transaction_id"), "probabilidad_sospechosa",
+             "prediccion_binaria", at.alias("timestamp_prediccion"))
+     .write.mode("append").parquet(path))
+    events = scored.select(F.col("event_id").alias("transaction_id"))
+    return (stored().filter(F.col("timestamp_prediccion") == at)
+            .join(events, "transaction_id", "left_semi").select(*PREDICTION_COLUMNS))
+
+
+def _append_metrics(evaluation: DataFrame, as_of: dt.datetime, path: str) -> None:
+    """Append the metrics of the run at ``as_of`` unless they are stored."""
+    spark = evaluation.sparkSession
+    at = ntz(as_of.strftime("%Y-%m-%d %H:%M:%S.%f"))
+    if path_exists(spark, path) and not (
+            spark.read.parquet(path).filter(F.col("evaluado_en") == at).isEmpty()):
+        return
+    evaluation.withColumn("evaluado_en", at).write.mode("append").parquet(path)
 
 
 def model_training(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
                    out_dir: str | None = None) -> DataFrame:
-    """The whole training job; returns the appended test predictions."""
+    """The whole training job; returns the stored test predictions."""
     as_of = as_of_or_default(as_of)
     t = trained(spark, data_dir)
     out = out_dir or t.folder
@@ -168,28 +191,26 @@ def model_training(spark: SparkSession, data_dir: str, as_of: dt.datetime | None
         os.path.join(out, "perfil_nulos"))
     pf.amount_profile(train).write.mode("overwrite").parquet(os.path.join(out, "perfil_monto"))
     scored = md.score(t.model, _test_rows(spark, t), ["event_id", "es_sospechosa"])
-    appended = append_predictions(scored, [read_table(spark, data_dir, PREDICTIONS)], as_of,
-                                  os.path.join(out, "predicciones_modelo"))
     evaluation = mt.model_evaluation(scored.select(
         F.col("event_id").alias("transaction_id"), F.col("es_sospechosa").alias("real"),
         F.col("prediccion_binaria").alias("predicho"),
         F.col("probabilidad_sospechosa").alias("score")))
-    (evaluation.withColumn("evaluado_en", ntz(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")))
-     .write.mode("append").parquet(os.path.join(out, "metricas_modelo")))
-    return appended
+    _append_metrics(evaluation, as_of, os.path.join(out, "metricas_modelo"))
+    return append_predictions(scored, read_table(spark, data_dir, PREDICTIONS), as_of,
+                              os.path.join(out, PREDICTIONS))
 
 
 def batch_scoring(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
                   out_dir: str | None = None) -> DataFrame:
-    """Score every ledger event with the saved model and append the
-    predictions; a rerun with the same ``as_of`` appends nothing."""
+    """Score every ledger event with the saved model into the same prediction
+    table as the training job; returns the stored prediction of each event.
+    A rerun with the same ``as_of`` appends nothing."""
     as_of = as_of_or_default(as_of)
     t = trained(spark, data_dir)
     model = PipelineModel.load(t.model_path)
     scored = md.score(model, training_rows(spark, data_dir))
-    out = out_dir or t.folder
-    return append_predictions(scored, [read_table(spark, data_dir, PREDICTIONS)], as_of,
-                              os.path.join(out, "predicciones_lote"))
+    return append_predictions(scored, read_table(spark, data_dir, PREDICTIONS), as_of,
+                              os.path.join(out_dir or t.folder, PREDICTIONS))
 
 
 LEARNING_FRACTIONS = [0.1 + i * 0.9 / 7 for i in range(8)]
