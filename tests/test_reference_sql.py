@@ -12,6 +12,7 @@ CASES = [
     (regulatory.period_stats, regulatory.LATEST_MONTH_STATS_SQL),
     (regulatory.all_period_stats, regulatory.MONTHLY_STATS_SQL),
     (regulatory.period_alerts, regulatory.LATEST_MONTH_ALERTS_SQL),
+    (regulatory.structuring_alerts, regulatory.SPLIT_AMOUNTS_WITHIN_A_DAY_SQL),
     (regulatory.top_alerts, regulatory.TOP_ALERTS_SQL),
     (regulatory.alert_counts_by_period, regulatory.ALERT_COUNTS_BY_PERIOD_SQL),
     (regulatory.customer_alert_summary, regulatory.CUSTOMER_ALERT_SUMMARY_SQL),

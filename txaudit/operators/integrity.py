@@ -7,12 +7,15 @@ trimming, case folding or reformatting.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txaudit.functions.seals import ALTERADO, AUSENTE
+from txaudit.functions.seals import ALTERADO, AUSENTE, seal_status
+from txaudit.operators.ledger import LEDGER_COLUMNS
+from txaudit.operators.seals import ledger_hash
 
 # Declared rules of the relational schema: (table, column, kind, allowed
 # values or bounds).  kind is "not_null", "in", "positive" or "between".
@@ -189,3 +192,24 @@ def mask_pii(clientes: DataFrame, sal: str) -> DataFrame:
                            pseudonym(F.col("rut"), sal).alias("rut"),
                            pseudonym(F.col("email"), sal).alias("email"),
                            "kyc_status", "fecha_registro")
+
+
+def keyed_pseudonym(c: Column, clave: str) -> Column:
+    """Lower-case hex HMAC-SHA256 of the value under ``clave``; null stays null."""
+    key = clave.encode()
+    key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    inner, outer = (F.lit(bytearray(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, c.cast("binary")), 256))), 256)
+
+
+def anonymize_ledger(current: DataFrame, clave: str) -> DataFrame:
+    """The current ledger with keyed pseudonyms for customers and accounts.
+
+    Each row is sealed anew, as the old seal would let a guessed customer be
+    confirmed; ``sello_original`` says whether the stored seal was right."""
+    checked = current.withColumn("sello_original",
+                                 seal_status(F.col("hash_evento"), ledger_hash(current)))
+    hidden = (checked.withColumn("cliente_id", keyed_pseudonym(F.col("cliente_id"), clave))
+              .withColumn("cuenta_id", keyed_pseudonym(F.col("cuenta_id"), clave)))
+    return (hidden.withColumn("hash_evento", ledger_hash(hidden))
+            .select(*LEDGER_COLUMNS, "sello_original"))

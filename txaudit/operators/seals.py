@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txaudit.functions.jsontext import json_object, json_string, naive_iso, shortest_decimal
@@ -33,20 +33,21 @@ def event_verify(bronze: DataFrame) -> DataFrame:
                           .alias("sello"))
 
 
-def _ledger_hash(df: DataFrame):
+def ledger_hash(df: DataFrame) -> Column:
+    """The seal of each ledger row, computed from its fields."""
     return ledger_seal(F.col("cliente_id"), F.col("cuenta_id"), F.col("estado"),
                        F.col("event_id"), F.col("moneda"), F.col("monto"), F.col("timestamp"))
 
 
 def event_seal(current: DataFrame) -> DataFrame:
     """Fresh seal of every current-ledger event."""
-    return current.select("event_id", _ledger_hash(current).alias("hash_calculado"))
+    return current.select("event_id", ledger_hash(current).alias("hash_calculado"))
 
 
 def ledger_seal_verify(current: DataFrame) -> DataFrame:
     """Stored seal against a recomputed one for every current-ledger event;
     ``procesado_en`` takes no part in the seal."""
-    computed = _ledger_hash(current)
+    computed = ledger_hash(current)
     return current.select("event_id", "hash_evento", computed.alias("hash_calculado"),
                           seal_status(F.col("hash_evento"), computed).alias("sello"))
 
@@ -64,6 +65,6 @@ def event_messages(current: DataFrame) -> DataFrame:
         ("moneda", json_string(F.col("moneda"), True)),
         ("estado", json_string(F.col("estado"), True)),
         ("timestamp", F.coalesce(ts, F.lit("null"))),
-        ("hash_evento", json_string(_ledger_hash(current), True)),
+        ("hash_evento", json_string(ledger_hash(current), True)),
     ])
     return current.select("event_id", value.alias("value"))

@@ -8,13 +8,14 @@ summary read back from storage.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txaudit.operators import access as ac
 from txaudit.operators import integrity as ig
-from txaudit.operators import seals
+from txaudit.operators import merkle, seals
 from txaudit.plans.common import ledger_now
 from txaudit.session import work_dir
 from txaudit.sources.tables import (ACCOUNTS, CATALOG_COLUMNS, CATALOG_ROLES, CUSTOMERS,
@@ -75,6 +76,24 @@ def mask_pii(spark: SparkSession, data_dir: str, sal: str = "txaudit",
     return spark.read.parquet(path)
 
 
+def ledger_anonymize(spark: SparkSession, data_dir: str, clave: str | None = None,
+                     out_dir: str | None = None) -> DataFrame:
+    """Write a copy of the current ledger without customer identities and return
+    it read back. Without ``clave`` a random key is used once and forgotten."""
+    path = os.path.join(out_dir or work_dir(spark, "ledger_anonymize"), "libro_anonimo")
+    ig.anonymize_ledger(ledger_now(spark, data_dir),
+                        secrets.token_hex() if clave is None else clave).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def seal_merkle_root(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one digest per month over the current ledger's seals, for later
+    comparison, and return them read back."""
+    path = os.path.join(out_dir or work_dir(spark, "seal_merkle_root"), "raices")
+    merkle.monthly_seal_roots(ledger_now(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _catalog(spark, data_dir):
     return (read_table(spark, data_dir, ROLE_POLICY), read_table(spark, data_dir, CATALOG_ROLES),
             read_table(spark, data_dir, GRANTS), read_table(spark, data_dir, CATALOG_COLUMNS))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txaudit.operators import medallion as md
+from txaudit.operators import reconciliation as rc
 from txaudit.operators import seals
 from txaudit.plans.common import as_of_or_default, ledger_now
 from txaudit.session import path_exists, work_dir
@@ -77,6 +78,29 @@ def ledger_load(spark: SparkSession, data_dir: str, as_of: dt.datetime | None =
     return rows
 
 
+def silver_strict(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
+                  out_dir: str | None = None) -> DataFrame:
+    """Silver rows of the whole feed with currencies validated as received; the
+    rejected messages go to a quarantine table beside the Silver table."""
+    root = out_dir or work_dir(spark, "silver_strict")
+    classified = md.classify(bronze_batch(spark, data_dir), strict=True)
+    md.quarantine(classified).write.parquet(os.path.join(root, "cuarentena"))
+    path = os.path.join(root, "silver")
+    (md.first_arrival(md.valid_events(classified, as_of_or_default(as_of)))
+     .select(*md.SILVER_COLUMNS).write.parquet(path))
+    return spark.read.parquet(path)
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
+    """Every feed message accounted for per topic and partition; the ranges of
+    missing offsets are written to a table."""
+    messages = spread(read_table(spark, data_dir, FEED))
+    path = os.path.join(out_dir or work_dir(spark, "feed_reconciliation"), "offsets_faltantes")
+    rc.missing_offsets(messages).write.parquet(path)
+    return rc.feed_reconciliation(messages, read_table(spark, data_dir, LEDGER))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str, demora_horas: float = 24.0) -> DataFrame:
     """Late broker arrivals per business month."""
     return md.late_arrivals(silver_batch(spark, data_dir), demora_horas)

@@ -7,11 +7,14 @@ business time in the ledger.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txaudit.operators import alerts as al
 from txaudit.operators import statistics as st
+from txaudit.operators import structuring as sr
 from txaudit.plans.common import (CURRENT_LEDGER_CTE, LATEST_MONTH_CTE, ledger_now,
                                   resolve_month)
 from txaudit.operators.ledger import current_ledger_where, in_month
@@ -47,6 +50,12 @@ def period_alerts(spark: SparkSession, data_dir: str, year: int | None = None,
                             year, month, umbral, alto_monto)
 
 
+def structuring_alerts(spark: SparkSession, data_dir: str, umbral=al.DEFAULT_UMBRAL,
+                       ventana: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Events that complete a large amount split into several transactions."""
+    return sr.structuring_alerts(ledger_now(spark, data_dir), umbral, ventana)
+
+
 def top_alerts(spark: SparkSession, data_dir: str, limite: int = 50,
                umbral=al.DEFAULT_UMBRAL, alto_monto=al.DEFAULT_ALTO_MONTO) -> DataFrame:
     """The largest alerted events over all time."""
@@ -135,3 +144,13 @@ SELECT cliente_id, max(kyc_status) AS kyc_status,
   count(*) AS total_alertas, sum(monto) AS monto_alertas, max("timestamp") AS ultima_alerta
 FROM alerts WHERE tipo_alerta IS NOT NULL GROUP BY cliente_id
 """
+
+SPLIT_AMOUNTS_WITHIN_A_DAY_SQL = f"""
+WITH {CURRENT_LEDGER_CTE}
+SELECT event_id, cliente_id, "timestamp", monto, count(*) OVER w AS n_transacciones,
+  sum(monto) OVER w AS monto_ventana, min("timestamp") OVER w AS inicio_ventana
+FROM current_ledger WHERE cliente_id IS NOT NULL AND monto > 0 AND monto < 10000000
+WINDOW w AS (PARTITION BY cliente_id ORDER BY "timestamp"
+  RANGE BETWEEN INTERVAL 86399999999 MICROSECONDS PRECEDING AND CURRENT ROW)
+QUALIFY sum(monto) OVER w >= 10000000
+"""

@@ -79,17 +79,19 @@ def is_json_object(raw: Column) -> Column:
     return _payload(raw, _parse(raw)).isNotNull()
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Bronze rows: the eight event fields, the payload text and the broker
-    coordinates of every message, one row per message row, nothing dropped."""
+    coordinates of every message, one row per message row, nothing dropped.
+    Columns of ``messages`` named in ``keep`` stay as well."""
+    keep = keep or []
     staged = messages.select(
         F.col("value").cast("string").alias("raw_value"),
-        F.col("timestamp").alias("kafka_timestamp"), "offset", "partition")
+        F.col("timestamp").alias("kafka_timestamp"), "offset", "partition", *keep)
     staged = staged.withColumn("_parsed", _parse(F.col("raw_value")))
     staged = staged.withColumn("_event", _payload(F.col("raw_value"), F.col("_parsed")))
     fields = [(_number if f == "monto" else _text)(F.col("_event")[f]).alias(f)
               for f in EVENT_FIELDS]
-    return staged.select(*fields, "raw_value", "kafka_timestamp", "offset", "partition")
+    return staged.select(*fields, "raw_value", "kafka_timestamp", "offset", "partition", *keep)
 
 
 def monto_as_text(raw: Column) -> Column:
