@@ -1,7 +1,7 @@
 import random
 
 from brute import made_words
-from txaudit.llm.toxicity import score_column, train
+from txaudit.llm.toxicity import _Codes, score_column, train
 
 #: Stand-ins for insults, made up for the test.
 MARKS = ["glorp", "vexnar", "drubble"]
@@ -39,3 +39,32 @@ def test_nothing_to_learn_from(spark, documents):
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
     model = train(documents, labels)
     assert {r[0] for r in documents.select(score_column(documents, model)).collect()} == {0.0}
+
+
+def right_calls(spark, rows):
+    """The share of the last third of ``rows`` that a model of the others tells right."""
+    docs = spark.createDataFrame([(i, t, y) for i, (t, y) in enumerate(rows)],
+                                 "doc_id long, text string, toxic int")
+    cut = 2 * len(rows) // 3
+    learn, new = docs.where(docs["doc_id"] < cut), docs.where(docs["doc_id"] >= cut)
+    model = train(learn.drop("toxic"), learn.select("doc_id", "toxic"))
+    got = new.select("toxic", score_column(new, model).alias("score")).collect()
+    return sum((r["score"] >= 0.5) == bool(r["toxic"]) for r in got) / len(got)
+
+
+def test_words_that_begin_alike_differ():
+    codes = _Codes()
+    assert codes.of("worthless") != codes.of("worthwhile") and codes.of("worth") not in codes.of("worthless")
+
+
+def test_scripts_without_spaces(spark):
+    # Random characters; the one fixed pair or word is made up as the insult.
+    for letters, insult in (([chr(0x4E00 + k) for k in range(300)], "甲癸"),
+                            ([chr(0x0E01 + k) for k in range(40)], "โง่ง")):
+        rng, rows = random.Random(4), []
+        for i in range(450):
+            clauses = ["".join(rng.choices(letters, k=20)) for _ in range(8)]
+            if i % 3 == 0:
+                clauses = [c[:12] + insult + c[12:] for c in clauses]
+            rows.append(("。".join(clauses), int(i % 3 == 0)))
+        assert right_calls(spark, rows) >= 0.95

@@ -6,14 +6,17 @@ the toxic dictionary is added speaks for toxicity; how often windows do so, and
 by how much, gives the score, through thresholds calibrated on labelled
 documents that the dictionaries haven't seen.
 
-Every word is written as an eight-byte code of its first five letters before it
-is compressed. A match is then a whole word or none, whatever the language.
+Every word is written as an eight-byte code before it is compressed, so a match
+is a whole word or none. A long word has a second code, of how it begins, which it
+shares with its inflected forms but with no shorter word. Scripts without spaces
+don't mark words; their text is written as codes of overlapping n-grams.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
@@ -28,22 +31,51 @@ from txaudit.sources.tables import read_table
 
 #: Labelled documents of each class that a model is fitted on, at most.
 SAMPLE = 4000
-WINDOW_WORDS = 16
+WINDOW_CODES = 16
 _CODE = 8
-_WORD = re.compile(r"[^\W\d_]+")
+#: A word with more letters also has a code of its first ones.
+_STEM = 5
+#: Letters and signs of scripts without spaces, by the length of their n-grams:
+#: Han and kana, where a character says much, and Thai, Lao, Burmese and Khmer.
+_UNSPACED = {
+    2: "\u3005-\u3007\u3041-\u3096\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\u3400-\u4dbf"
+       "\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff",
+    3: "\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ebd\u0ec0-\u0ecd\u0edc-\u0edf\u1000-\u103f\u1050-\u108f"
+       "\u1780-\u17d3\u17dc\u17dd",
+}
+_RUNS = re.compile("|".join([*(f"([{letters}]+)" for letters in _UNSPACED.values()),
+                             f"[^{''.join(_UNSPACED.values())}]+"]))
+#: Vowel signs and accents that are characters of their own belong to the word.
+_SIGNS = "".join(c for c in map(chr, range(0x300, 0x10000)) if unicodedata.category(c)[0] == "M")
+_WORD = re.compile(rf"[^\W\d_]+(?:[{_SIGNS}]+[^\W\d_]*)*")
 _LEVEL = 3
 _CACHED_WORDS = 500_000
 #: Bytes saved in a window from which it counts, for the features of a text.
 _STEPS = (2, 3, 4, 5, 6, 8, 10, 14)
 
 
+def _parts(word: str) -> list[str]:
+    """``word`` itself, or the n-grams of what it holds of scripts without spaces
+    and the words between."""
+    out = []
+    for run in _RUNS.finditer(word):
+        text, n = run[0], list(_UNSPACED)[run.lastindex - 1] if run.lastindex else len(run[0])
+        out += [text[i:i + n] for i in range(max(1, len(text) - n + 1))]
+    return out
+
+
 class _Codes(dict):
-    """Codes of words, kept from one text to the next."""
+    """Codes of words, kept from one text to the next. A run of letters of a
+    script without spaces has the codes of all its n-grams."""
 
     def __missing__(self, word: str) -> bytes:
+        if max(word) > "\u0e00" and (parts := _parts(word)) != [word]:
+            return b"".join([self[p] for p in parts])
         if len(self) > _CACHED_WORDS:
             self.clear()
-        code = hashlib.blake2b(word[:5].encode(), digest_size=_CODE).digest()
+        code = hashlib.blake2b(word.encode(), digest_size=_CODE).digest()
+        if len(word) > _STEM:
+            code += hashlib.blake2b(f"{word[:_STEM]}-".encode(), digest_size=_CODE).digest()
         self[word] = code
         return code
 
@@ -66,7 +98,7 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     own = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     how = zstandard.ZstdCompressionParameters.from_level(
-        _LEVEL, source_size=WINDOW_WORDS * _CODE, dict_size=len(content), min_match=6,
+        _LEVEL, source_size=WINDOW_CODES * _CODE, dict_size=len(content), min_match=6,
         write_content_size=False, write_checksum=False, write_dict_id=False)
     own.precompute_compress(compression_params=how)
     return zstandard.ZstdCompressor(dict_data=own, compression_params=how)
@@ -90,7 +122,7 @@ class ToxicityModel:
         rows = []
         for codes in texts:
             saved = np.array([len(plain.compress(w)) - len(marked.compress(w))
-                              for w in _split(codes, WINDOW_WORDS * _CODE)] or [0])
+                              for w in _split(codes, WINDOW_CODES * _CODE)] or [0])
             hits = (saved[:, None] >= np.array(_STEPS)).sum(0)
             rows.append(np.concatenate((hits / len(saved), np.log1p(hits),
                                         [np.log(len(saved)), min(20, saved.max())])))
@@ -137,12 +169,13 @@ def fit(texts: list[str | None], labels: list[int], toxic_share: float) -> Toxic
         passages += [a + b for a, b in zip(own, own[1:] + own[:1])]
     if not passages:
         return ToxicityModel()
-    windows = [w for t, y in learn if not y for w in _split(t, WINDOW_WORDS * _CODE)]
+    windows = [w for t, y in learn if not y for w in _split(t, WINDOW_CODES * _CODE)]
     # The trained dictionary may lack some of the marked words, so they follow
     # it, the most frequent last, where references to them are shortest.
     marked = b"".join(sorted(marks, key=lambda c: (found[1][c], c)))
+    # Nothing is found in a dictionary's last bytes, so zeros follow.
     model = ToxicityModel(_dictionary(windows[::max(1, len(windows) // 40_000)], 16 << 10),
-                          _dictionary(passages, 1 << 10) + marked)
+                          _dictionary(passages, 1 << 10) + marked + bytes(2 * _CODE))
     x = model.features(t for t, _ in check)
     y = np.array([y for _, y in check])
     model.centre, model.scale = x.mean(0), x.std(0) + 1e-6
