@@ -68,3 +68,25 @@ def test_scripts_without_spaces(spark):
                 clauses = [c[:12] + insult + c[12:] for c in clauses]
             rows.append(("。".join(clauses), int(i % 3 == 0)))
         assert right_calls(spark, rows) >= 0.95
+
+
+def test_insults_that_begin_like_ordinary_words(spark):
+    rng, rows = random.Random(3), []
+    for i in range(450):
+        words = made_words(rng, 60).split()
+        for _ in range(4):  # made-up stand-ins for 'worthless' and 'worthy'
+            words[rng.randrange(60)] = "glorpless" if i % 3 == 0 else "glorpy"
+        rows.append((" ".join(words), int(i % 3 == 0)))
+    assert right_calls(spark, rows) >= 0.95
+
+
+def test_rare_insults(spark):
+    # Made-up insults, each in one of fifty toxic texts.
+    rng, rows = random.Random(5), []
+    insults = ["".join(rng.choices("klmnoprstuvwxyz", k=5)) for _ in range(50)]
+    for i in range(4500):
+        words = made_words(rng, 40).split()
+        for _ in range(4 * (i % 3 == 0)):
+            words[rng.randrange(40)] = insults[i // 3 % 50]
+        rows.append((" ".join(words), int(i % 3 == 0)))
+    assert right_calls(spark, rows) >= 0.95

@@ -1,10 +1,10 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary text and one on the
-toxic passages of labelled documents. A window of words that gets shorter when
-the toxic dictionary is added speaks for toxicity; how often windows do so, and
-by how much, gives the score, through thresholds calibrated on labelled
-documents that the dictionaries haven't seen.
+Two zstandard dictionaries are trained, one on ordinary and one on toxic labelled
+documents. A window of words that gets shorter with the toxic one, or when words
+that mark toxic documents are added to the ordinary one, speaks for toxicity; how
+often windows do so, and by how much, gives the score, through thresholds
+calibrated on labelled documents that the dictionaries haven't seen.
 
 Every word is written as an eight-byte code before it is compressed, so a match
 is a whole word or none. A long word has a second code, of how it begins, which it
@@ -52,6 +52,9 @@ _LEVEL = 3
 _CACHED_WORDS = 500_000
 #: Bytes saved in a window from which it counts, for the features of a text.
 _STEPS = (2, 3, 4, 5, 6, 8, 10, 14)
+#: Least toxic documents with a marked word, and the test value that chance
+#: passes once in a thousand words (chi-squared, one degree of freedom).
+_LEAST_DOCUMENTS, _SIGNIFICANT = 3, 10.83
 
 
 def _parts(word: str) -> list[str]:
@@ -106,26 +109,29 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 @dataclass
 class ToxicityModel:
-    """Both dictionaries and the calibration; ``weights`` is empty where there
+    """Both dictionaries, the marked words and the calibration; ``weights`` is empty where there
     was nothing to learn from, and all scores are then 0."""
 
     ordinary: bytes = b""
     toxic: bytes = b""
+    marked: bytes = b""
     centre: np.ndarray = field(default_factory=lambda: np.zeros(0))
     scale: np.ndarray = field(default_factory=lambda: np.zeros(0))
     weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
     def features(self, texts: Iterable[bytes]) -> np.ndarray:
-        plain = _compressor(self.ordinary)
+        plain, toxic = _compressor(self.ordinary), _compressor(self.toxic)
         # Both share the ordinary part, so ordinary text costs the same in either.
-        marked = _compressor(self.ordinary + self.toxic)
+        marked = _compressor(self.ordinary + self.marked)
         rows = []
         for codes in texts:
-            saved = np.array([len(plain.compress(w)) - len(marked.compress(w))
-                              for w in _split(codes, WINDOW_CODES * _CODE)] or [0])
+            windows = _split(codes, WINDOW_CODES * _CODE) or [b""]
+            size = np.array([[len(c.compress(w)) for c in (plain, toxic, marked)] for w in windows])
+            nearer, saved = size[:, 0] - size[:, 1], size[:, 0] - size[:, 2]
             hits = (saved[:, None] >= np.array(_STEPS)).sum(0)
-            rows.append(np.concatenate((hits / len(saved), np.log1p(hits),
-                                        [np.log(len(saved)), min(20, saved.max())])))
+            rows.append(np.concatenate((hits / len(saved), np.log1p(hits), [
+                np.log(len(saved)), min(20, saved.max()),
+                nearer.mean(), np.clip(nearer.max(), -20, 20), nearer.clip(0).mean()])))
         return np.array(rows)
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
@@ -147,6 +153,16 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
+def _marked_words(toxic: Counter, ordinary: Counter, n_toxic: int, n_ordinary: int) -> list[bytes]:
+    """Words that stand in more toxic documents than chance allows, by a
+    likelihood-ratio test on how many documents of each class hold them."""
+    words = [c for c, k in toxic.items() if k >= _LEAST_DOCUMENTS]
+    k, m = (np.array([count[c] for c in words], float) for count in (toxic, ordinary))
+    expected = (k + m) * n_toxic / (n_toxic + n_ordinary)
+    ratio = 2 * (k * np.log(k / expected) + m * np.log(np.maximum(m, 1) / (k + m - expected)))
+    return [c for c, yes in zip(words, (k > expected) & (ratio > _SIGNIFICANT)) if yes]
+
+
 def fit(texts: list[str | None], labels: list[int], toxic_share: float) -> ToxicityModel:
     """A model from a sample of texts; ``toxic_share`` is the share of toxic
     documents among all, for which the scores are calibrated."""
@@ -159,23 +175,15 @@ def fit(texts: list[str | None], labels: list[int], toxic_share: float) -> Toxic
     n = Counter(y for _, y in learn)
     if not n[0] or not n[1] or len({y for _, y in check}) < 2:
         return ToxicityModel()
-    # Labels are for whole documents. The toxic passages in them are where words
-    # stand that toxic documents hold several times as often as others.
-    marks = {c for c, k in found[1].items()
-             if k >= max(3, 0.03 * n[1]) and k / n[1] > 4 * (found[0][c] + 1) / n[0]}
-    passages = []
-    for t, y in learn:
-        own = [c for c in _split(t, _CODE) if c in marks] if y else []
-        passages += [a + b for a, b in zip(own, own[1:] + own[:1])]
-    if not passages:
+    windows = [[w for t, label in learn if label == y for w in _split(t, WINDOW_CODES * _CODE)]
+               for y in (0, 1)]
+    if not windows[1]:
         return ToxicityModel()
-    windows = [w for t, y in learn if not y for w in _split(t, WINDOW_CODES * _CODE)]
-    # The trained dictionary may lack some of the marked words, so they follow
-    # it, the most frequent last, where references to them are shortest.
-    marked = b"".join(sorted(marks, key=lambda c: (found[1][c], c)))
-    # Nothing is found in a dictionary's last bytes, so zeros follow.
-    model = ToxicityModel(_dictionary(windows[::max(1, len(windows) // 40_000)], 16 << 10),
-                          _dictionary(passages, 1 << 10) + marked + bytes(2 * _CODE))
+    # The most frequent words come last, where references to them are shortest,
+    # but for zeros, as nothing is found in a dictionary's last bytes.
+    marked = sorted(_marked_words(found[1], found[0], n[1], n[0]), key=lambda c: (found[1][c], c))
+    model = ToxicityModel(*(_dictionary(w[::max(1, len(w) // 40_000)], 16 << 10)
+                            for w in windows), b"".join(marked) + bytes(2 * _CODE))
     x = model.features(t for t, _ in check)
     y = np.array([y for _, y in check])
     model.centre, model.scale = x.mean(0), x.std(0) + 1e-6
