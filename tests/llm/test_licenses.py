@@ -24,3 +24,20 @@ def test_clashing_columns(documents):
 
 def test_no_rows(no_documents):
     assert find_licenses(no_documents).count() == 0
+
+
+def test_wrapped_headers(spark):
+    rng = random.Random(7)
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions
+# are met:"""
+    docs = [(i, made_words(rng, 30) + "\n" + made_words(rng, 8)) for i in range(300)]
+    docs += [(1000, f"/*\n{gpl}\n */\n\n{made_words(rng, 20)}"),
+             (1001, f"# Copyright 2020 A. Nobody\n# All rights reserved.\n#\n{bsd}\n\nx = 1")]
+    got = find_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["family"], r["line"], r["last_line"]) for r in got} == {
+        (1000, "gpl", 1, 4), (1001, "all-rights-reserved", 1, 1), (1001, "bsd", 3, 5)}

@@ -1,18 +1,20 @@
 """Licence notices in documents.
 
 A logistic regression on hashed word n-grams names the licence family of every
-paragraph, or none. Its threshold is calibrated on ordinary paragraphs, and a
+line and of every paragraph of several lines, or none. Its threshold is calibrated on ordinary paragraphs, and a
 prediction stands only if the paragraph holds most words of a notice of that
 family.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txaudit.llm.text import literal_rows
@@ -55,8 +57,19 @@ LEAST_SIMILARITY = 0.6
 _SPLIT = r"[^\p{L}\p{N}]+"
 
 
-def _tokens(text):
-    return F.array_distinct(F.filter(F.split(F.lower(text), _SPLIT), lambda w: w != ""))
+def _similarities(text):
+    """For each family, the largest share of the words of one of its notices that
+    ``text`` holds."""
+    words = [[sorted({w for w in re.split(r"[\W_]+", n.lower()) if w}) for n in own]
+             for own in NOTICES.values()]
+    literal = lambda own: F.array(*map(F.lit, own))
+    known = literal(sorted({w for own in words for n in own for w in n}))
+    share = lambda held, n: F.size(F.array_intersect(held, literal(n))) / len(n)
+    # A variable of a lambda is worked out once, however often it is used.
+    return F.transform(
+        F.array(F.array_intersect(known, F.split(F.lower(text), _SPLIT))),
+        lambda held: F.array(*(F.array_max(F.array(*(share(held, n) for n in own)))
+                               for own in words)))[0]
 
 
 def notices(spark: SparkSession) -> DataFrame:
@@ -73,25 +86,26 @@ def notices(spark: SparkSession) -> DataFrame:
     return literal_rows(spark, rows, "paragraph string, label double")
 
 
-def _similarity(spark: SparkSession, found: DataFrame) -> DataFrame:
-    """``found`` with ``similarity``: the largest share of the words of one of
-    its family's notices that the paragraph holds."""
-    wordings = literal_rows(
-        spark, [{"family": f, "notice": n} for f, own in NOTICES.items() for n in own],
-        "family string, notice string")
-    by_family = F.broadcast(wordings.groupBy("family").agg(
-        F.collect_list(_tokens(F.col("notice"))).alias("notices")))
-    share = lambda own: F.size(F.array_intersect("tokens", own)) / F.size(own)
-    return (found.withColumn("tokens", _tokens(F.col("paragraph"))).join(by_family, "family")
-            .withColumn("similarity", F.array_max(F.transform("notices", share)))
-            .drop("tokens", "notices"))
-
-
 def paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The lines with a word of each text: id, ``line`` (from 0), ``paragraph``."""
-    return docs.select(docs[id_col].alias("id"),
-                       F.posexplode(F.split(docs[text_col], "\n", -1)).alias("line", "paragraph")
-                       ).where(F.col("paragraph").rlike(r"[\p{L}\p{N}]"))
+    """The lines with a word of each text, and its paragraphs of several such lines
+    in a row: id, ``text_hash``, ``line`` and ``last_line`` (from 0), ``paragraph``."""
+    def units(lines, solid):
+        places = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.get(solid, i))
+        beside = lambda i: F.coalesce(F.get(solid, i), F.lit(False))
+        unit = lambda first, last, text: F.struct(
+            first.alias("line"), last.alias("last_line"), text.alias("paragraph"))
+        whole = F.zip_with(
+            F.filter(places, lambda i: ~beside(i - 1)), F.filter(places, lambda i: ~beside(i + 1)),
+            lambda i, k: unit(i, k, F.array_join(F.slice(lines, i + 1, k - i + 1), "\n")))
+        return F.concat(F.transform(places, lambda i: unit(i, i, F.get(lines, i))),
+                        F.filter(whole, lambda u: u["last_line"] > u["line"]))
+
+    # Variables of lambdas are worked out once, however often they are used.
+    found = F.transform(F.array(F.split(docs[text_col], "\n", -1)), lambda lines: F.transform(
+        F.array(F.transform(lines, lambda x: x.rlike(r"[\p{L}\p{N}]"))),
+        lambda solid: units(lines, solid))[0])[0]
+    return docs.where(docs[text_col].isNotNull()).select(
+        docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("text_hash"), F.inline(found))
 
 
 def train(spark: SparkSession, ordinary: DataFrame, features: int = 1 << 13) -> PipelineModel:
@@ -119,9 +133,12 @@ def _families(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   sample: int = SAMPLE) -> DataFrame:
-    """The licence notices in ``docs``, one row for each paragraph: id, ``line``,
+    """The licence notices in ``docs``: id, ``line`` and ``last_line``,
     ``paragraph``, ``family``, ``probability`` and ``similarity``.
 
+    A notice is a line, or a paragraph of several lines none of which is a notice
+    of the same family by itself.
+
     At most ``sample`` ordinary paragraphs fit the model and as many others set
     its threshold, those of the documents with the smallest hashes. Null and
     empty texts have no paragraphs.
@@ -131,19 +148,29 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.xxhash64(docs[id_col]), docs[id_col]).limit(sample // 5)
     lines = paragraphs(few, id_col, text_col).withColumn("n", F.xxhash64("paragraph"))
     # Notices among the sampled paragraphs are no ordinary text.
-    families = F.explode(F.array(*map(F.lit, NOTICES))).alias("family")
-    like = _similarity(spark, lines.select("n", "paragraph", families)).groupBy("n", "paragraph") \
-        .agg(F.max("similarity").alias("similarity"))
-    ordinary = like.where(F.col("similarity") < LEAST_SIMILARITY).orderBy("n", "paragraph") \
-        .limit(2 * sample).cache()
+    ordinary = lines.where(F.array_max(_similarities("paragraph")) < LEAST_SIMILARITY) \
+        .select("n", "paragraph").distinct().orderBy("n", "paragraph").limit(2 * sample).cache()
     model = train(spark, ordinary.where("n % 2 = 0"))
     seen = _families(model, ordinary.where("n % 2 != 0"))
     limit = seen.agg(F.max("probability")).first()[0] or 0.0
     ordinary.unpersist()
-    found = _families(model, paragraphs(docs, id_col, text_col)).where(
-        F.col("probability") > F.lit(min(0.5, limit)))
-    return _similarity(spark, found).where(F.col("similarity") >= LEAST_SIMILARITY).select(
-        F.col("id").alias(id_col), "line", "paragraph", "family", "probability", "similarity")
+    # Only what holds most words of some notice needs to be classified, and a text
+    # holds all words of its paragraphs.
+    whole = docs.where(F.array_max(_similarities(docs[text_col])) >= LEAST_SIMILARITY)
+    similar = paragraphs(whole, id_col, text_col).where(
+        F.array_max(_similarities("paragraph")) >= LEAST_SIMILARITY)
+    place = F.array_position(F.array(*map(F.lit, NOTICES)), F.col("family")).cast("int")
+    found = _families(model, similar).where(F.col("probability") > F.lit(min(0.5, limit))) \
+        .withColumn("similarity", F.element_at(_similarities("paragraph"), place)) \
+        .where(F.col("similarity") >= LEAST_SIMILARITY)
+    # The last line notice of the family at or before a paragraph's end.
+    before = Window.partitionBy("id", "text_hash", "family").orderBy("last_line").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    single = F.max(F.when(F.col("line") == F.col("last_line"), F.col("line"))).over(before)
+    return found.withColumn("single", single).where(
+        "line = last_line OR single IS NULL OR single < line").select(
+        F.col("id").alias(id_col), "line", "last_line", "paragraph", "family", "probability",
+        "similarity")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
