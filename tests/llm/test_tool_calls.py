@@ -23,15 +23,16 @@ def linked(spark):
     schemas = spark.createDataFrame(SCHEMAS, "tool string, parameter string, type string,"
                                              " required boolean")
     got = link_tool_calls(calls, results, schemas).collect()
-    assert len(got) == len({(r["conv_id"], r["call_id"]) for r in got})
-    return {(r["conv_id"], r["call_id"]): r for r in got}
+    assert len(got) == len({(r["conv_id"], r["call_id"], r["nth"]) for r in got})
+    return {(r["conv_id"], r["call_id"], *[r["nth"]] * (r["nth"] != 1)): r for r in got}
 
 
 def test_status_and_order(linked):
     assert {k: (r["status"], r["level"]) for k, r in linked.items()} == {
         (1, "x"): ("linked", 0), (1, "y"): ("unanswered", 1), (1, "z"): ("unanswered", 2),
         (2, "x"): ("circular", None), (2, "u"): ("unanswered", 0), (2, "w"): ("unanswered", 0),
-        (None, "x"): ("linked", 0), (4, "lost"): ("orphan", None), (3, "n"): ("unanswered", 0)}
+        (None, "x"): ("linked", 0), (4, "lost"): ("orphan", None), (3, "n"): ("unanswered", 0),
+        (1, "x", 2): ("repeated", None), (1, "z", 2): ("unanswered", 0), (3, None, None): ("no id", None)}
 
 
 def test_errors(linked):
@@ -58,3 +59,21 @@ def test_long_chains_take_few_rounds(spark):
         "1L AS conv_id", "string(id) AS call_id", "if(id > 0, string(id - 1), null) AS after")
     assert {int(r["call_id"]): r["level"] for r in call_levels(calls).collect()} == {
         i: i for i in range(1000)}
+
+
+def test_ids_that_start_again_at_every_turn(spark):
+    # Calls and results made up for the test.
+    calls = spark.createDataFrame(
+        [(1, f"call_{k}", t, "call_0" if k else None, "say", f'{{"text":"{t}"}}')
+         for t in (0, 2, 4) for k in (0, 1)],
+        "conv_id long, call_id string, turn int, after string, tool string, arguments string")
+    results = spark.createDataFrame([(1, f"call_{k}", t + 1, str(t)) for t in (0, 2, 4) for k in (0, 1)],
+                                    "conv_id long, call_id string, turn int, content string")
+    schemas = spark.createDataFrame(SCHEMAS, "tool string, parameter string, type string,"
+                                             " required boolean")
+    got = link_tool_calls(calls, results, schemas).collect()
+    assert sorted((r["turn"], r["call_id"], r["level"], r["status"]) for r in got) == [
+        (t, f"call_{k}", k, "linked") for t in (0, 2, 4) for k in (0, 1)]
+    for r in got:
+        message = json.loads(r["message"])
+        assert message["arguments"]["text"] == message["result"] == str(r["turn"])

@@ -3,7 +3,7 @@ against the tools' schemas, and written as canonical JSON."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txaudit.session import materialize
@@ -15,12 +15,36 @@ def canonical_json(text: Column) -> Column:
     return F.to_json(F.try_parse_json(text))
 
 
-def _first(rows: DataFrame, order: str) -> DataFrame:
-    """One row per conversation and call: the first by ``order``, then by all
-    columns. A repeated id never stands for two calls."""
-    rest = [c for c in rows.columns if c not in ("conv_id", "call_id", order)]
-    return (rows.where("call_id IS NOT NULL").groupBy("conv_id", "call_id")
-            .agg(F.min(F.struct(order, *rest)).alias("r")).select("conv_id", "call_id", "r.*"))
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``nth``: which of the rows with its id in the conversation a
+    row is, by turn and then by all columns; null without an id."""
+    rest = [c for c in rows.columns if c not in ("conv_id", "call_id", "turn")]
+    order = Window.partitionBy("conv_id", "call_id").orderBy("turn", *rest)
+    return rows.where("call_id IS NOT NULL").withColumn("nth", F.row_number().over(order)) \
+        .unionByName(rows.where("call_id IS NULL").withColumn("nth", F.lit(None).cast("int")))
+
+
+def _repeated_levels(calls: DataFrame) -> DataFrame:
+    """``call_levels`` of numbered calls. Where ids repeat, ``after`` means the
+    latest call of that id up to the call's own turn, or else the first."""
+    calls = calls.where("call_id IS NOT NULL")
+    named = calls.select("conv_id", F.col("call_id").alias("name"), "turn", F.lit(0).alias("asks"),
+                         F.col("nth").alias("made"), "call_id", "nth")
+    asking = calls.where("after IS NOT NULL").select(
+        "conv_id", F.col("after").alias("name"), "turn", F.lit(1).alias("asks"),
+        F.lit(None).cast("int").alias("made"), "call_id", "nth")
+    so_far = Window.partitionBy("conv_id", "name").orderBy("turn", "asks", "made").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    key = lambda nth, name: F.concat_ws(" ", nth.cast("string"), name)
+    links = named.unionByName(asking).withColumn(
+        "latest", F.coalesce(F.max("made").over(so_far), F.lit(1)))
+    unique = links.groupBy("conv_id", "call_id", "nth").agg(
+        F.max(F.when(F.col("asks") == 1, key(F.col("latest"), F.col("name")))).alias("after"))
+    levels = call_levels(unique.select(
+        "conv_id", key(F.col("nth"), F.col("call_id")).alias("call_id"), "after"))
+    parts = F.split("call_id", " ", 2)
+    return levels.select("conv_id", parts[1].alias("call_id"), parts[0].cast("int").alias("nth"),
+                         "level")
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
@@ -83,28 +107,32 @@ def argument_errors(calls: DataFrame, schemas: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row per call, and per result without one.
+    """One row per call, and per result without one; no row is left out.
 
     ``calls`` has ``conv_id``, ``call_id``, ``turn``, ``after``, ``tool`` and
     ``arguments``; ``results`` has ``conv_id``, ``call_id``, ``turn`` and
-    ``content``. Out come ``conv_id``, ``call_id``, ``level`` and ``turn`` (which
-    order a conversation's calls), ``status`` (``linked``, ``unanswered``,
-    ``orphan`` result or ``circular``), ``errors`` and ``message``, canonical
+    ``content``. Out come ``conv_id``, ``call_id``, ``nth``, ``level`` and ``turn``
+    (which order a conversation's calls), ``status`` (``linked``, ``unanswered``,
+    ``orphan`` result, ``repeated`` result, ``circular`` or ``no id``), ``errors`` and ``message``, canonical
     JSON of the call and its result.
 
-    Of calls or results that repeat an id, the first by turn counts; rows
-    without an id are left out. Null conversations are one of their own.
+    Where calls or results repeat an id, the ``nth`` call by turn belongs to the
+    nth result; a further result without a call is ``repeated``. Rows without an id
+    have no level. Null conversations are one of their own.
     """
     kind = calls.schema["conv_id"].dataType.simpleString()
     keyed = lambda rows: rows.withColumn("conv_id", F.to_json(F.struct("conv_id")))
     names = ("conv_id", "call_id", "turn")
-    calls = materialize(_first(keyed(calls.select(*names, "after", "tool", "arguments")), "turn"))
-    results = _first(keyed(results.select(*names, "content")), "turn").select(
-        "conv_id", "call_id", F.col("turn").alias("result_turn"), "content",
+    calls = materialize(_numbered(keyed(calls.select(*names, "after", "tool", "arguments"))))
+    results = _numbered(keyed(results.select(*names, "content"))).select(
+        "conv_id", "call_id", "nth", F.col("turn").alias("result_turn"), "content",
         F.lit(True).alias("answered"))
-    checked = argument_errors(calls, schemas).join(call_levels(calls), ["conv_id", "call_id"])
-    both = checked.withColumn("called", F.lit(True)).join(results, ["conv_id", "call_id"], "full")
-    status = (F.when(F.col("called").isNull(), "orphan").when(F.col("level").isNull(), "circular")
+    key = ["conv_id", "call_id", "nth"]
+    checked = argument_errors(calls, schemas).join(_repeated_levels(calls), key, "left")
+    both = checked.withColumn("called", F.lit(True)).join(results, key, "full")
+    status = (F.when(F.col("call_id").isNull(), "no id")
+              .when(F.col("called").isNull(), F.when(F.col("nth") > 1, "repeated").otherwise("orphan"))
+              .when(F.col("level").isNull(), "circular")
               .when(F.col("answered").isNull(), "unanswered").otherwise("linked"))
     quoted = lambda c: F.regexp_extract(F.to_json(F.struct(F.col(c).alias("v"))),
                                         r"(?s)^\{\"v\":(.*)\}$", 1)
@@ -115,5 +143,6 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         ",", field("arguments", arguments), field("id", quoted("call_id")),
         field("result", quoted("content")), field("tool", quoted("tool"))), F.lit("}"))
     return both.select(
-        F.from_json("conv_id", f"conv_id {kind}")["conv_id"].alias("conv_id"), "call_id", "level", F.coalesce("turn", "result_turn").alias("turn"),
+        F.from_json("conv_id", f"conv_id {kind}")["conv_id"].alias("conv_id"), "call_id", "nth", "level",
+        F.coalesce("turn", "result_turn").alias("turn"),
         status.alias("status"), "errors", message.alias("message"))
