@@ -3,7 +3,7 @@ import random
 import zlib
 
 import numpy as np
-from txaudit.llm.packing import best_fit, local_search, pack_texts, packed_sequences
+from txaudit.llm.packing import in_order, local_search, pack_texts, packed_sequences
 
 
 def expected(rows):
@@ -42,17 +42,35 @@ def test_sequences_hold_the_pieces(documents, rows):
 
 
 def test_search_saves_sequences():
-    # Best fit leaves 4 sequences of these lengths; 3 hold them all.
-    lengths = [6, 5, 5, 4, 4, 3, 3]
-    assert len(local_search(best_fit(lengths, 10), lengths, 10)) <= len(best_fit(lengths, 10))
     rng = random.Random(1)
-    for _ in range(50):
-        lengths = [rng.randint(1, 60) for _ in range(rng.randint(1, 80))]
-        # One piece to a sequence is the worst start; the search must mend it.
-        bins = local_search([[i] for i in range(len(lengths))], lengths, 100)
+    for most, spare in ((300, 1.0), (700, 1.01), (2048, 1.05)):
+        lengths = [rng.randint(1, most) for _ in range(3000)] + [2048] * 5
+        start = in_order(lengths, 2048)
+        bins = local_search(start, lengths, 2048)
         assert sorted(i for b in bins for i in b) == list(range(len(lengths)))
-        assert all(sum(lengths[i] for i in b) <= 100 for b in bins)
-        assert len(bins) <= max(1, 0.8 * len(lengths) + 1)
+        assert all(sum(lengths[i] for i in b) <= 2048 for b in bins)
+        assert len(bins) < len(start) and len(bins) <= spare * -(-sum(lengths) // 2048) + 1
+
+
+def test_search_exchanges_pieces():
+    # A piece for a piece: 3 for 4, twice.
+    lengths = [6, 3, 6, 3, 4, 4, 4]
+    assert len(local_search([[0, 1], [2, 3], [4, 5], [6]], lengths, 10)) == 3
+    # Two pieces for one: 3 and 3 for 7.
+    lengths = [3, 3, 3, 7, 2, 2]
+    assert len(local_search([[0, 1, 2], [3], [4, 5]], lengths, 10)) == 2
+
+
+def test_words_of_every_script():
+    from tokenizers import Tokenizer
+    from txaudit.llm.packing import _Encoder
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encode, plain = _Encoder(path), Tokenizer.from_file(path)
+    for text in ("Stra\u00dfe \u00c9T\u00c9, \u0130stanbul. e\u0301t\u00e9 don't 12ab", "\u1112\u1161\u11ab \u65e5\u672c",
+                 "\u03a3\u0391\u03a3 \ufb01n \u01c4 \u0149x \xaa", "a\x1cb ...,, x, y.. .", "\u017f \u0131 I"):
+        ids = plain.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encode(text), "<u4").tolist() == ids, text
 
 
 def test_no_rows(no_documents):
