@@ -1,10 +1,12 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary and one on toxic labelled
-documents. A window of words that gets shorter with the toxic one, or when words
-that mark toxic documents are added to the ordinary one, speaks for toxicity; how
-often windows do so, and by how much, gives the score, through thresholds
-calibrated on labelled documents that the dictionaries haven't seen.
+Two zstandard dictionaries are trained on labelled documents. The ordinary one comes
+from ordinary text, the toxic one from those words of toxic text that ordinary text
+doesn't hold as often; without this choice it would mostly learn ordinary words, as
+toxic documents mostly hold such. A window of words that gets shorter with both than
+with the ordinary one alone speaks for toxicity; how often windows do so, and by how
+much, gives the score, through thresholds calibrated on labelled documents that the
+dictionaries haven't seen.
 
 Every word is written as an eight-byte code before it is compressed, so a match
 is a whole word or none. A long word has a second code, of how it begins, which it
@@ -18,7 +20,7 @@ import hashlib
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -49,7 +51,9 @@ _RUNS = re.compile("|".join([*(f"([{letters}]+)" for letters in _UNSPACED.values
 _SIGNS = "".join(c for c in map(chr, range(0x300, 0x10000)) if unicodedata.category(c)[0] == "M")
 _WORD = re.compile(rf"[^\W\d_]+(?:[{_SIGNS}]+[^\W\d_]*)*")
 _LEVEL = 3
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 200_000
+#: Bytes of the ordinary dictionary, and the most of the toxic one.
+_SIZE = 16 << 10
 #: Bytes saved in a window from which it counts, for the features of a text.
 _STEPS = (2, 3, 4, 5, 6, 8, 10, 14)
 #: Least toxic documents with a marked word, and the test value that chance
@@ -109,29 +113,25 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 @dataclass
 class ToxicityModel:
-    """Both dictionaries, the marked words and the calibration; ``weights`` is empty where there
-    was nothing to learn from, and all scores are then 0."""
+    """Both dictionaries and the calibration; ``weights`` is empty where there was nothing
+    to learn from, and all scores are then 0."""
 
     ordinary: bytes = b""
     toxic: bytes = b""
-    marked: bytes = b""
     centre: np.ndarray = field(default_factory=lambda: np.zeros(0))
     scale: np.ndarray = field(default_factory=lambda: np.zeros(0))
     weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
     def features(self, texts: Iterable[bytes]) -> np.ndarray:
-        plain, toxic = _compressor(self.ordinary), _compressor(self.toxic)
         # Both share the ordinary part, so ordinary text costs the same in either.
-        marked = _compressor(self.ordinary + self.marked)
+        plain, both = _compressor(self.ordinary), _compressor(self.ordinary + self.toxic)
         rows = []
         for codes in texts:
             windows = _split(codes, WINDOW_CODES * _CODE) or [b""]
-            size = np.array([[len(c.compress(w)) for c in (plain, toxic, marked)] for w in windows])
-            nearer, saved = size[:, 0] - size[:, 1], size[:, 0] - size[:, 2]
+            saved = np.array([len(plain.compress(w)) - len(both.compress(w)) for w in windows])
             hits = (saved[:, None] >= np.array(_STEPS)).sum(0)
             rows.append(np.concatenate((hits / len(saved), np.log1p(hits), [
-                np.log(len(saved)), min(20, saved.max()),
-                nearer.mean(), np.clip(nearer.max(), -20, 20), nearer.clip(0).mean()])))
+                np.log(len(saved)), min(20, saved.max()), saved.mean(), saved.clip(0).mean()])))
         return np.array(rows)
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
@@ -153,14 +153,14 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def _marked_words(toxic: Counter, ordinary: Counter, n_toxic: int, n_ordinary: int) -> list[bytes]:
+def _marked_words(toxic: Counter, ordinary: Counter, n_toxic: int, n_ordinary: int) -> set[bytes]:
     """Words that stand in more toxic documents than chance allows, by a
     likelihood-ratio test on how many documents of each class hold them."""
     words = [c for c, k in toxic.items() if k >= _LEAST_DOCUMENTS]
     k, m = (np.array([count[c] for c in words], float) for count in (toxic, ordinary))
     expected = (k + m) * n_toxic / (n_toxic + n_ordinary)
     ratio = 2 * (k * np.log(k / expected) + m * np.log(np.maximum(m, 1) / (k + m - expected)))
-    return [c for c, yes in zip(words, (k > expected) & (ratio > _SIGNIFICANT)) if yes]
+    return {c for c, yes in zip(words, (k > expected) & (ratio > _SIGNIFICANT)) if yes}
 
 
 def fit(texts: list[str | None], labels: list[int], toxic_share: float) -> ToxicityModel:
@@ -179,11 +179,11 @@ def fit(texts: list[str | None], labels: list[int], toxic_share: float) -> Toxic
                for y in (0, 1)]
     if not windows[1]:
         return ToxicityModel()
-    # The most frequent words come last, where references to them are shortest,
-    # but for zeros, as nothing is found in a dictionary's last bytes.
-    marked = sorted(_marked_words(found[1], found[0], n[1], n[0]), key=lambda c: (found[1][c], c))
-    model = ToxicityModel(*(_dictionary(w[::max(1, len(w) // 40_000)], 16 << 10)
-                            for w in windows), b"".join(marked) + bytes(2 * _CODE))
+    marked = _marked_words(found[1], found[0], n[1], n[0])
+    left = [b"".join(c for c in _split(w, _CODE) if c in marked) for w in windows[1]]
+    # Nothing is found in a dictionary's last bytes, so they are zeros.
+    model = ToxicityModel(_dictionary(windows[0], _SIZE), _dictionary(
+        [w for w in left if w], min(_SIZE, 8 * _CODE * max(32, len(marked)))) + bytes(2 * _CODE))
     x = model.features(t for t, _ in check)
     y = np.array([y for _, y in check])
     model.centre, model.scale = x.mean(0), x.std(0) + 1e-6
@@ -214,11 +214,12 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 def score_column(docs: DataFrame, model: ToxicityModel, text_col: str = "text"):
     """The score of each whole text, from 0 to 1; null texts count as empty."""
     @F.pandas_udf("double")
-    def score(text: pd.Series) -> pd.Series:
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codes = _Codes()
-        out = [model.scores([codes.of(t) for t in text.iloc[i:i + 200]])
-               for i in range(0, len(text), 200)]
-        return pd.Series(np.concatenate(out) if out else [], dtype=float)
+        for text in batches:
+            out = [model.scores([codes.of(t) for t in text.iloc[i:i + 200]])
+                   for i in range(0, len(text), 200)]
+            yield pd.Series(np.concatenate(out) if out else [], dtype=float)
 
     return score(docs[text_col])
 
