@@ -44,8 +44,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The places of all documents in sequences of 2048 tokens."""
-    return packing.pack_texts(docs)
+    """The token ids of all documents, with their places in sequences of 2048."""
+    return packing.pack_texts(docs, keep_ids=True)
 
 
 STAGES = [
