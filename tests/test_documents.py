@@ -28,6 +28,27 @@ def test_canonical_text_sorts_keys_and_keeps_tokens():
     assert canonical_text(None) is None
 
 
+@pytest.mark.parametrize("bad", [
+    '{"a": --1}', '{"a": 01}', '{"a": 1.}', '{"a": +1}', '{"a": 1e}', '{"a": "\\x"}', '{"a": "\\u12"}',
+    '{"a": "\n"}', '{"a" 1}', '{"a": 1,}', '{,}', '{"a": [1,]}', '{"a": [1}}', '{"a": 1} 2', '{} {}',
+    '{"a": 1]', "{a: 1}", '{"a": tru}', '{"a": 1 2}', "", "  ", "null", '"text"', '{"a": }', '{"a"}', "}"])
+def test_malformed_documents_are_no_objects(bad):
+    assert canonical_text(bad) is None
+
+
+def test_canonical_text_equals_sorted_json():
+    for value in ({}, {"b": [], "a": {}}, {"é": [1, [2, {"z": None, "y": True}]], "a\"b": "\\"},
+                  {"n": [0, -1, 2.5, 1e300], "k": {"b": {"d": 1, "c": [{}]}, "a": "x, y: z"}}):
+        for text in (json.dumps(value), json.dumps(value, indent=2) + "\n"):
+            assert canonical_text(text) == json.dumps(value, sort_keys=True)
+
+
+def test_deep_nesting():
+    deep = '{"a": ' + "[" * 50_000 + "]" * 50_000 + "}"
+    assert canonical_text(deep) == deep
+    assert canonical_text('{"a": ' * 3000 + "1" + "}" * 2999) is None
+
+
 def test_built_reports_verify_and_edits_are_caught(spark, sf01):
     current = current_ledger(read_table(spark, sf01, LEDGER))
     sealed = dc.report_seal(dc.report_build(current, read_table(spark, sf01, CUSTOMERS), AS_OF))

@@ -12,6 +12,7 @@ this is a per-row helper run as an Arrow-batched pandas UDF.
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -23,111 +24,81 @@ from pyspark.sql.types import StringType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _WS = " \t\n\r"
-_LITERALS = ("true", "false", "null", "NaN", "Infinity", "-Infinity")
-
-
-class _Malformed(ValueError):
-    pass
-
-
-def _skip(text: str, i: int) -> int:
-    while i < len(text) and text[i] in _WS:
-        i += 1
-    return i
-
-
-def _string(text: str, i: int) -> tuple[str, int]:
-    j = i + 1
-    while j < len(text):
-        c = text[j]
-        if c == "\\":
-            j += 2
+#: A string, number, literal or sign of JSON, and the white space before it.
+_TOKEN = re.compile(r"""[ \t\n\r]*+(?:
+    (?P<string>"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9A-Fa-f]{4}))*+")
+    |(?P<plain>-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null|NaN|-?Infinity)
+    |(?P<sign>[][{},:]))""", re.VERBOSE)
+
+
+def _parse(text: str) -> dict | list | str | None:
+    """The value that ``text`` holds: an object as {"members": [(key, key as written,
+    value)]}, an array as a list, all else as written; None if it is not JSON.
+
+    Open objects and arrays are kept on a stack of their own, so that no depth of
+    nesting is too great."""
+    whole: list = []
+    opened: list = [whole]
+    key = None
+    due = "value"
+    i, end = 0, len(text.rstrip(_WS))
+    while i < end:
+        m = _TOKEN.match(text, i)
+        if m is None or due == "nothing":
+            return None
+        i, token = m.end(), m[m.lastgroup]
+        holder = opened[-1]
+        if due in ("key", "key or end") and m["string"]:
+            key, due = (json.loads(token), token), "colon"
+        elif due == "colon" and token == ":":
+            due = "value"
+        elif due in ("value", "value or end") and (not m["sign"] or token in "[{"):
+            value = token if not m["sign"] else [] if token == "[" else {"members": []}
+            if isinstance(holder, dict):
+                holder["members"].append((*key, value))
+            else:
+                holder.append(value)
+            if m["sign"]:
+                opened.append(value)
+                due = "value or end" if token == "[" else "key or end"
+            else:
+                due = "comma or end"
+        elif due == "comma or end" and token == ",":
+            due = "key" if isinstance(holder, dict) else "value"
+        elif due.endswith("or end") and token == ("}" if isinstance(holder, dict) else "]"):
+            opened.pop()
+            due = "comma or end"
+        else:
+            return None
+        if len(opened) == 1:
+            due = "nothing"
+    return whole[0] if due == "nothing" else None
+
+
+def _write(value: dict | list | str) -> str:
+    out, left = [], [value]
+    while left:
+        node = left.pop()
+        if isinstance(node, str):
+            out.append(node)
             continue
-        if c == '"':
-            return text[i:j + 1], j + 1
-        j += 1
-    raise _Malformed("unterminated string")
-
-
-def _value(text: str, i: int):
-    """Parse one value at ``i``: ('obj', members) | ('arr', items) | ('raw', token)."""
-    i = _skip(text, i)
-    if i >= len(text):
-        raise _Malformed("missing value")
-    c = text[i]
-    if c == "{":
-        members, i = [], _skip(text, i + 1)
-        if i < len(text) and text[i] == "}":
-            return ("obj", members), i + 1
-        while True:
-            i = _skip(text, i)
-            if i >= len(text) or text[i] != '"':
-                raise _Malformed("expected key")
-            key_raw, i = _string(text, i)
-            i = _skip(text, i)
-            if i >= len(text) or text[i] != ":":
-                raise _Malformed("expected colon")
-            val, i = _value(text, i + 1)
-            members.append((json.loads(key_raw), key_raw, val))
-            i = _skip(text, i)
-            if i < len(text) and text[i] == ",":
-                i += 1
-                continue
-            if i < len(text) and text[i] == "}":
-                return ("obj", members), i + 1
-            raise _Malformed("expected , or }")
-    if c == "[":
-        items, i = [], _skip(text, i + 1)
-        if i < len(text) and text[i] == "]":
-            return ("arr", items), i + 1
-        while True:
-            val, i = _value(text, i)
-            items.append(val)
-            i = _skip(text, i)
-            if i < len(text) and text[i] == ",":
-                i += 1
-                continue
-            if i < len(text) and text[i] == "]":
-                return ("arr", items), i + 1
-            raise _Malformed("expected , or ]")
-    if c == '"':
-        tok, i = _string(text, i)
-        return ("raw", tok), i
-    for lit in _LITERALS:
-        if text.startswith(lit, i):
-            return ("raw", lit), i + len(lit)
-    j = i
-    while j < len(text) and text[j] in "+-0123456789.eE":
-        j += 1
-    if j == i:
-        raise _Malformed(f"unexpected character {c!r}")
-    return ("raw", text[i:j]), j
-
-
-def _write(node) -> str:
-    kind, body = node
-    if kind == "raw":
-        return body
-    if kind == "arr":
-        return "[" + ", ".join(_write(v) for v in body) + "]"
-    ordered = sorted(body, key=lambda m: m[0])
-    return "{" + ", ".join(f"{raw}: {_write(v)}" for _k, raw, v in ordered) + "}"
+        if isinstance(node, dict):
+            members = sorted(node["members"], key=lambda m: m[0])
+            parts = [part for _, raw, v in members for part in (", ", f"{raw}: ", v)]
+            ends = "{}"
+        else:
+            parts, ends = [part for v in node for part in (", ", v)], "[]"
+        left += [ends[1], *reversed(parts[1:]), ends[0]]
+    return "".join(out)
 
 
 def canonical_text(doc: str | None, drop_key: str | None = None) -> str | None:
     """Canonical text of ``doc`` without its top-level member ``drop_key``;
     None when ``doc`` is null or not one JSON object."""
-    if doc is None:
-        return None
-    try:
-        node, end = _value(doc, 0)
-    except (_Malformed, ValueError):
-        return None
-    if node[0] != "obj" or _skip(doc, end) != len(doc):
+    node = None if doc is None else _parse(doc)
+    if not isinstance(node, dict):
         return None
-    if drop_key is not None:
-        node = ("obj", [m for m in node[1] if m[0] != drop_key])
-    return _write(node)
+    return _write({"members": [m for m in node["members"] if drop_key is None or m[0] != drop_key]})
 
 
 @pandas_udf(StringType())

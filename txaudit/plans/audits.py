@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txaudit.operators import access as ac
 from txaudit.operators import integrity as ig
-from txaudit.operators import merkle, seals
+from txaudit.operators import linkage, merkle, seals
 from txaudit.plans.common import ledger_now
 from txaudit.session import work_dir
 from txaudit.sources.tables import (ACCOUNTS, CATALOG_COLUMNS, CATALOG_ROLES, CUSTOMERS,
@@ -41,6 +41,12 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return ig.orphan_keys(_relational(spark, data_dir))
 
 
+def linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of customers who share a national ID, an e-mail address or an account."""
+    return linkage.linked_customers(read_table(spark, data_dir, CUSTOMERS),
+                                    read_table(spark, data_dir, LEDGER))
+
+
 def immutability_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return ig.immutability_diff(read_table(spark, data_dir, LEDGER_SNAPSHOT),
                                 read_table(spark, data_dir, LEDGER))

@@ -23,12 +23,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txaudit.operators import explanations as ex
 from txaudit.operators import features as fe
 from txaudit.operators import metrics as mt
 from txaudit.operators import model as md
 from txaudit.operators import profiling as pf
 from txaudit.operators import sampling as sp
-from txaudit.operators.ledger import ntz
+from txaudit.operators.ledger import ntz, period_of
 from txaudit.plans.common import as_of_or_default
 from txaudit.plans.modeling import training_rows
 from txaudit.session import materialize, path_exists, work_dir
@@ -213,6 +214,59 @@ def batch_scoring(spark: SparkSession, data_dir: str, as_of: dt.datetime | None
                               os.path.join(out_dir or t.folder, PREDICTIONS))
 
 
+def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature contributed to the score of every ledger event that the saved
+    model finds suspicious."""
+    t = trained(spark, data_dir)
+    scored = md.score(PipelineModel.load(t.model_path), training_rows(spark, data_dir),
+                      ["event_id", "features"]).filter("prediccion_binaria = 1")
+    return ex.explain(scored, ex.load_trees(spark, t.model_path), t.spec.names)
+
+
+def backtest(rows: DataFrame, parallelism: int = 3, **forest_params) -> DataFrame:
+    """For each month of training-set ``rows`` but the first: preprocessing, balancing and
+    forest fitted on all earlier months, measured on that month.
+
+    The months' models are fitted as concurrent Spark jobs. A month's result depends on
+    the rows up to it alone. Where the earlier months hold one class only, there is no
+    model and the measures are null.
+    """
+    spark = rows.sparkSession
+    path = os.path.join(work_dir(spark, "monthly_backtest"), "rows")
+    (rows.withColumn("periodo", period_of(F.col("timestamp")))
+     .withColumn("es_sospechosa", fe.suspicious_label(F.col("estado"))).write.parquet(path))
+    table = spark.read.parquet(path)
+    months = table.groupBy("periodo").agg(F.count("*").alias("n"),
+                                          F.sum("es_sospechosa").alias("n1")).orderBy("periodo").collect()
+
+    def run(k: int) -> tuple:
+        month, before = months[k], months[:k]
+        n, n1 = sum(m["n"] for m in before), sum(m["n1"] for m in before)
+        measures = (None,) * 4
+        if 0 < n1 < n:
+            spec, forest, _ = fit(table.filter(F.col("periodo") < month["periodo"])
+                                  .drop("periodo", "es_sospechosa"), **forest_params)
+            scored = materialize(md.score(
+                md.full_model(spec, forest), table.filter(F.col("periodo") == month["periodo"]),
+                ["es_sospechosa"]).select(
+                    F.col("es_sospechosa").alias("real"), F.col("prediccion_binaria").alias("predicho"),
+                    F.col("probabilidad_sospechosa").alias("score")))
+            m = mt.model_evaluation(scored).first()
+            measures = (m["auc"], m["precision"], m["recall"], m["f1"])
+        return (month["periodo"], n, month["n"], month["n1"], *measures)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(run, range(1, len(months))))
+    return spark.createDataFrame(results, "periodo string, n_entrenamiento long, n_prueba long, "
+                                          "sospechosas long, auc double, precision double, "
+                                          "recall double, f1 double")
+
+
+def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model as it would have done in practice, month by month."""
+    return backtest(training_rows(spark, data_dir))
+
+
 LEARNING_FRACTIONS = [0.1 + i * 0.9 / 7 for i in range(8)]
 
 
@@ -248,8 +302,8 @@ def learning_curve(spark: SparkSession, data_dir: str, folds: int = 3,
         return (frac, k, n, _f1(md.score(model, subset, keep)), _f1(md.score(model, held, keep)))
 
     cells = [(f, k) for f in fractions for k in range(folds)]
-    with ThreadPoolExecutor(max_workers=parallelism) as ex:
-        results = list(ex.map(run, cells))
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(run, cells))
     df = spark.createDataFrame(results, "fraccion double, fold int, n long, f1_tr double, "
                                         "f1_va double")
     return (df.groupBy("fraccion")
