@@ -13,6 +13,9 @@ CASES = [
     (regulatory.all_period_stats, regulatory.MONTHLY_STATS_SQL),
     (regulatory.period_alerts, regulatory.LATEST_MONTH_ALERTS_SQL),
     (regulatory.structuring_alerts, regulatory.SPLIT_AMOUNTS_WITHIN_A_DAY_SQL),
+    (regulatory.alert_prior_scores, regulatory.LAST_SCORE_BEFORE_ALERTS_SQL),
+    (regulatory.retried_rejections, regulatory.APPROVED_WITHIN_AN_HOUR_SQL),
+    (serving.ledger_subtotals, serving.LEDGER_SUBTOTALS_SQL),
     (regulatory.top_alerts, regulatory.TOP_ALERTS_SQL),
     (regulatory.alert_counts_by_period, regulatory.ALERT_COUNTS_BY_PERIOD_SQL),
     (regulatory.customer_alert_summary, regulatory.CUSTOMER_ALERT_SUMMARY_SQL),

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txaudit.operators import alerts as al
+from txaudit.operators import sequences
 from txaudit.operators import statistics as st
 from txaudit.operators import structuring as sr
 from txaudit.plans.common import (CURRENT_LEDGER_CTE, LATEST_MONTH_CTE, ledger_now,
                                   resolve_month)
 from txaudit.operators.ledger import current_ledger_where, in_month
-from txaudit.sources.tables import CUSTOMERS, LEDGER, read_table
+from txaudit.sources.tables import CUSTOMERS, LEDGER, PREDICTIONS, read_table
 
 
 def month_ledger(spark: SparkSession, data_dir: str, year: int, month: int) -> DataFrame:
@@ -56,6 +57,19 @@ def structuring_alerts(spark: SparkSession, data_dir: str, umbral=al.DEFAULT_UMB
     return sr.structuring_alerts(ledger_now(spark, data_dir), umbral, ventana)
 
 
+def alert_prior_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the model last said about the customer before each alert."""
+    current = ledger_now(spark, data_dir)
+    alerts = al.classify_alerts(current, read_table(spark, data_dir, CUSTOMERS), carry_kyc=False)
+    return sequences.prior_scores(alerts, current, read_table(spark, data_dir, PREDICTIONS))
+
+
+def retried_rejections(spark: SparkSession, data_dir: str,
+                       ventana: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Rejected payments whose customer had others approved soon after."""
+    return sequences.retried_rejections(ledger_now(spark, data_dir), ventana)
+
+
 def top_alerts(spark: SparkSession, data_dir: str, limite: int = 50,
                umbral=al.DEFAULT_UMBRAL, alto_monto=al.DEFAULT_ALTO_MONTO) -> DataFrame:
     """The largest alerted events over all time."""
@@ -154,3 +168,30 @@ WINDOW w AS (PARTITION BY cliente_id ORDER BY "timestamp"
   RANGE BETWEEN INTERVAL 86399999999 MICROSECONDS PRECEDING AND CURRENT ROW)
 QUALIFY sum(monto) OVER w >= 10000000
 """
+
+LAST_SCORE_BEFORE_ALERTS_SQL = f"""
+WITH {CURRENT_LEDGER_CTE}, {_ALERTS_CTE},
+scores AS (
+  SELECT c.cliente_id, p.transaction_id, p.probabilidad_sospechosa, p.prediccion_binaria,
+         p.timestamp_prediccion, p.id
+  FROM predicciones_modelo p JOIN current_ledger c ON c.event_id = p.transaction_id)
+SELECT a.event_id, a.cliente_id, a."timestamp", a.tipo_alerta, s.transaction_id,
+       s.probabilidad_sospechosa, s.prediccion_binaria, s.timestamp_prediccion
+FROM alerts a LEFT JOIN scores s
+  ON s.cliente_id = a.cliente_id AND s.timestamp_prediccion < a."timestamp"
+WHERE a.tipo_alerta IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY a.event_id
+  ORDER BY s.timestamp_prediccion DESC NULLS LAST, s.id DESC) = 1
+"""
+
+APPROVED_WITHIN_AN_HOUR_SQL = f"""
+WITH {CURRENT_LEDGER_CTE}
+SELECT r.event_id, r.cliente_id, r."timestamp", r.monto, count(*) AS n_aprobadas,
+  sum(a.monto) AS monto_aprobado,
+  arg_min(a.event_id, struct_pack(t := a."timestamp", e := a.event_id)) AS siguiente_event_id,
+  (epoch_us(min(a."timestamp")) - epoch_us(r."timestamp")) // 1000000 AS espera_s
+FROM current_ledger r JOIN current_ledger a ON a.cliente_id = r.cliente_id
+  AND a."timestamp" > r."timestamp" AND a."timestamp" <= r."timestamp" + INTERVAL 1 HOUR
+WHERE r.estado = 'REJECTED' AND a.estado = 'APPROVED'
+GROUP BY r.event_id, r.cliente_id, r."timestamp", r.monto
+"""

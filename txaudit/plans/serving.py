@@ -8,6 +8,8 @@ accounts, and the newest stored report.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from txaudit.operators import lookups as lk
 from txaudit.operators import predictions as pr
 from txaudit.operators import reports as rp
 from txaudit.operators import risk as rk
+from txaudit.operators import summaries as sm
 from txaudit.plans.common import CURRENT_LEDGER_CTE, LATEST_MONTH_CTE, ledger_now, resolve_month
+from txaudit.session import work_dir
 from txaudit.sources.tables import (ACCOUNTS, CUSTOMERS, LEDGER, PREDICTIONS, REPORTS,
                                     read_table)
 
@@ -99,6 +103,19 @@ def top_predictions(spark: SparkSession, data_dir: str, solo_sospechosas: bool =
     return pr.top_predictions(read_table(spark, data_dir, PREDICTIONS), solo_sospechosas, limite)
 
 
+def ledger_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger totals by month, currency, status and account type, with all subtotals."""
+    return sm.ledger_subtotals(ledger_now(spark, data_dir), read_table(spark, data_dir, ACCOUNTS))
+
+
+def active_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct active customers of every span of months, from the monthly summaries in
+    ``out_dir``, to which the ledger's new months are added first."""
+    path = os.path.join(out_dir or work_dir(spark, "active_customers"), "clientes_activos")
+    sm.store_active_customers(ledger_now(spark, data_dir), path)
+    return sm.active_customers(spark.read.parquet(path))
+
+
 def report_lookup(spark: SparkSession, data_dir: str, report_id: str | None = None) -> DataFrame:
     reports = read_table(spark, data_dir, REPORTS)
     key = report_id if report_id is not None else newest_report_id(reports)
@@ -339,3 +356,16 @@ SELECT cuenta_id, fecha, transacciones, monto_total, media_diaria_previa,
     AS rafaga
 FROM b
 """
+
+LEDGER_SUBTOTALS_SQL = f"""
+WITH {CURRENT_LEDGER_CTE},
+keyed AS (SELECT strftime(c."timestamp", '%Y-%m') AS periodo, c.moneda, c.estado, a.tipo_cuenta,
+                 c.monto, c.cliente_id
+          FROM current_ledger c LEFT JOIN cuentas a ON a.cuenta_id = c.cuenta_id)
+SELECT concat_ws(',', CASE WHEN grouping(periodo) = 0 THEN 'periodo' END,
+    CASE WHEN grouping(moneda) = 0 THEN 'moneda' END, CASE WHEN grouping(estado) = 0 THEN 'estado' END,
+    CASE WHEN grouping(tipo_cuenta) = 0 THEN 'tipo_cuenta' END) AS dimensiones,
+  periodo, moneda, estado, tipo_cuenta, count(*) AS n_transacciones, sum(monto) AS monto_total,
+  count(DISTINCT cliente_id) AS n_clientes
+FROM keyed GROUP BY CUBE (periodo, moneda, estado, tipo_cuenta)
+"""
