@@ -2,7 +2,7 @@ import random
 
 import pytest
 from brute import made_words
-from txaudit.llm.decontamination import find_leaks, without_leaks
+from txaudit.llm.decontamination import PassageIndex, find_leaks, find_passages, without_leaks
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +50,13 @@ def test_no_rows(spark, documents, no_documents):
     assert without_leaks(documents, benchmark).count() == documents.count()
     some = spark.createDataFrame([(1, "a passage of the benchmark")], "item_id long, text string")
     assert find_leaks(no_documents, some).count() == 0
+
+
+def test_edits_at_the_ends_of_a_text():
+    passage = "the old bridge has nine arches and each of them is named after a month of spring"
+    index = PassageIndex.of([(7, passage)])
+    for text in (passage.replace("nine", "nne"), passage.replace("spring", "sprng"), passage[1:],
+                 passage[:-1], "so " + passage.replace("each", "eac"), passage.replace("old", "oold")):
+        (item, start, end, edits), = find_passages(text, index)
+        assert (item, edits) == (0, 1) and end >= len(text) - 1
+        assert start <= 1 + 3 * text.startswith("so ")

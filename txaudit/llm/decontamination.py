@@ -25,6 +25,8 @@ EDITS = 0.06
 #: Characters of passages that one scan of the documents looks for.
 BLOCK = 4_000_000
 _FILTER_BITS = 22
+#: No character of any text.
+_NOTHING = 0xFFFFFFFF
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -146,18 +148,23 @@ def find_passages(text: str | None, index: PassageIndex) -> list[tuple[int, int,
     if not len(item):
         return []
     slack = index.edits[item]
-    start = np.maximum(first - slack, 0)
-    widths = np.maximum(first + width + slack - start, 1)
+    # A match that lacks characters runs on diagonals before the text's first one, so
+    # the text is preceded by places that match nothing.
+    start, widths = first - slack, width + 2 * slack
+    ahead = max(0, -int(start.min()))
+    padded = np.concatenate((np.full(ahead, _NOTHING, np.uint32), characters))
     texts = [index.texts[i] for i in item]
-    edits, ends = _align(texts, [characters[s:s + len(p) + w + 1] for s, p, w in
+    edits, ends = _align(texts, [padded[ahead + s:ahead + s + len(p) + w + 1] for s, p, w in
                                  zip(start, texts, widths)], widths)
     found = {}
     for k in np.flatnonzero(edits <= slack):
-        end = int(min(start[k] + ends[k], len(characters)))
+        end = int(min(max(start[k] + ends[k], 0), len(characters)))
         # The same alignment backwards from the end gives the start.
-        back = characters[max(0, end - len(texts[k]) - int(slack[k])):end][::-1]
-        _, length = _align([texts[k][::-1]], [back], np.array([1 + int(slack[k])]))
-        begin = max(0, end - int(min(length[0], len(back))))
+        spare = int(slack[k])
+        back = np.concatenate((np.full(spare, _NOTHING, np.uint32),
+                               characters[max(0, end - len(texts[k]) - spare):end][::-1]))
+        _, length = _align([texts[k][::-1]], [back], np.array([1 + 2 * spare]))
+        begin = max(0, end - int(min(length[0], len(back)) - spare))
         found[(int(item[k]), end)] = (int(item[k]), begin, end, int(edits[k]))
     return sorted(found.values())
 
