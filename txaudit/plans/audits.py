@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from txaudit.operators import access as ac
 from txaudit.operators import integrity as ig
-from txaudit.operators import linkage, merkle, seals
+from txaudit.operators import leaks, linkage, merkle, seals
 from txaudit.plans.common import ledger_now
 from txaudit.session import work_dir
-from txaudit.sources.tables import (ACCOUNTS, CATALOG_COLUMNS, CATALOG_ROLES, CUSTOMERS,
+from txaudit.sources.tables import (ACCOUNTS, CATALOG_COLUMNS, CATALOG_ROLES, CUSTOMERS, FEED,
                                     GRANTS, LEDGER, LEDGER_SNAPSHOT, PREDICTIONS, REPORTS,
-                                    ROLE_POLICY, read_table)
+                                    ROLE_POLICY, read_table, spread)
 
 RELATIONAL = [CUSTOMERS, ACCOUNTS, LEDGER, REPORTS, PREDICTIONS]
 
@@ -105,6 +105,14 @@ def _catalog(spark, data_dir):
             read_table(spark, data_dir, GRANTS), read_table(spark, data_dir, CATALOG_COLUMNS))
 
 
+def sensitive_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where national IDs and e-mail addresses really stand, in all text columns."""
+    tables = _relational(spark, data_dir)
+    for name in (LEDGER_SNAPSHOT, FEED):
+        tables[name] = read_table(spark, data_dir, name)
+    return leaks.sensitive_values({n: spread(t) for n, t in tables.items()}, as_text=("value",))
+
+
 def sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return ac.sensitive_columns(read_table(spark, data_dir, CATALOG_COLUMNS))
 

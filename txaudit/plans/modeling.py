@@ -9,6 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txaudit.operators import calibration as cb
 from txaudit.operators import features as fe
 from txaudit.operators import metrics as mt
 from txaudit.operators import profiling as pf
@@ -135,6 +136,15 @@ def model_evaluation(spark: SparkSession, data_dir: str, as_of: dt.datetime | No
     return row
 
 
+def score_calibration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The true probability behind each stored score. The mapping is saved as
+    ``calibracion`` in ``out_dir``, to convert later scores with."""
+    totals = materialize(cb.score_totals(scored(spark, data_dir)))
+    model = cb.fit_calibration(totals)
+    model.save(os.path.join(out_dir or work_dir(spark, "score_calibration"), "calibracion"))
+    return cb.calibrate(totals, model)
+
+
 TRAINING_SET_CTE = f"""{CURRENT_LEDGER_CTE},
 training AS (
   SELECT l.event_id, CAST(l.monto AS DOUBLE) AS monto, l.moneda, l.estado, l."timestamp",
