@@ -1,7 +1,7 @@
 import random
 
 from brute import made_words
-from txaudit.llm.licenses import find_licenses
+from txaudit.llm.licenses import NOTICES, TELLING, find_licenses
 
 
 def test_notices_are_found_and_named(spark):
@@ -41,3 +41,33 @@ def test_wrapped_headers(spark):
     got = find_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {(r["doc_id"], r["family"], r["line"], r["last_line"]) for r in got} == {
         (1000, "gpl", 1, 4), (1001, "all-rights-reserved", 1, 1), (1001, "bsd", 3, 5)}
+
+
+def test_every_notice_holds_a_telling_word(spark):
+    rows = spark.createDataFrame([(n,) for own in NOTICES.values() for n in own], "notice string")
+    assert rows.where(~rows.notice.rlike(TELLING)).count() == 0
+
+
+def test_notices_amid_long_lines(spark):
+    rng = random.Random(8)
+    mit = "Released under the MIT License."
+    gpl = "This work is licensed under the GNU General Public License, version 3."
+    lgpl = "Licensed under the GNU Lesser General Public License, version 2.1."
+    amid = lambda text: f"{made_words(rng, 200)} {text} {made_words(rng, 200)}"
+    docs = [(i, made_words(rng, 30) + "\n" + made_words(rng, 8)) for i in range(300)]
+    docs += [(1000, amid(mit)), (1001, amid(gpl)), (1002, amid(lgpl)), (1003, f"{mit} {gpl}"),
+             (1004, amid(f"{mit} {gpl}")), (1005, amid(gpl.replace(" ", "\n", 6))),
+             (1006, amid("The license of the driver expired last year.")),
+             (1007, amid(mit) + "\n\n" + amid(mit)), (1008, amid(""))]
+    got = find_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["family"], r["line"]) for r in got) == [
+        (1000, "mit", 0), (1001, "gpl", 0), (1002, "lgpl", 0), (1003, "gpl", 0), (1003, "mit", 0),
+        (1004, "gpl", 0), (1004, "mit", 0), (1005, "gpl", 0), (1007, "mit", 0), (1007, "mit", 2)]
+
+
+def test_repeated_rows_and_very_long_lines(spark):
+    rng = random.Random(9)
+    text = f"{made_words(rng, 60_000)} Distributed under the BSD license. {made_words(rng, 60_000)}"
+    docs = [(i, made_words(rng, 30)) for i in range(300)] + [(1000, text)] * 2
+    got = find_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert [(r["doc_id"], r["family"]) for r in got] == [(1000, "bsd")] * 2

@@ -1,9 +1,9 @@
 """Licence notices in documents.
 
 A logistic regression on hashed word n-grams names the licence family of every
-line and of every paragraph of several lines, or none. Its threshold is calibrated on ordinary paragraphs, and a
-prediction stands only if the paragraph holds most words of a notice of that
-family.
+line, of every paragraph of several lines, and of the sentences and word windows
+of longer ones, or none. Its threshold is calibrated on ordinary text, and a
+prediction stands only if the text holds most words of a notice of that family.
 """
 
 from __future__ import annotations
@@ -34,7 +34,13 @@ NOTICES = {
             "You can redistribute it and/or modify it under the terms of the GNU General Public"
             " License as published by the Free Software Foundation."),
     "lgpl": ("Licensed under the GNU Lesser General Public License, version 2.1.",
-             "This library is free software under the GNU Lesser General Public License."),
+             "This library is free software under the GNU Lesser General Public License.",
+             "You can redistribute it and/or modify it under the terms of the GNU Lesser General"
+             " Public License as published by the Free Software Foundation."),
+    "agpl": ("Licensed under the GNU Affero General Public License, version 3.",
+             "You can redistribute it and/or modify it under the terms of the GNU Affero General"
+             " Public License as published by the Free Software Foundation."),
+    "epl-2.0": ("This program is made available under the terms of the Eclipse Public License 2.0.",),
     "mpl-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License,"
                 " v. 2.0.",),
     "cc-by": ("Licensed under CC BY 4.0.",
@@ -54,6 +60,12 @@ FAMILIES = (None, *NOTICES)
 SAMPLE = 5000
 #: Least share of a notice's words that a paragraph must hold.
 LEAST_SIMILARITY = 0.6
+#: The same for a sentence or window, which may be cut out of a notice of another family.
+LEAST_PIECE_SIMILARITY = 0.8
+#: Words in the windows that longer sentences are cut into, for short and long notices.
+WINDOWS = (16, 48)
+#: Every notice holds one of these.
+TELLING = "(?i)licen[sc]e|redistribut|permission|reserved|public domain|\\bCC BY"
 _SPLIT = r"[^\p{L}\p{N}]+"
 
 
@@ -88,17 +100,22 @@ def notices(spark: SparkSession) -> DataFrame:
 
 def paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The lines with a word of each text, and its paragraphs of several such lines
-    in a row: id, ``text_hash``, ``line`` and ``last_line`` (from 0), ``paragraph``."""
+    in a row: id, ``text_hash``, ``line`` and ``last_line`` (from 0), ``paragraph``,
+    and ``whole``, false for a line with others beside it."""
     def units(lines, solid):
         places = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.get(solid, i))
         beside = lambda i: F.coalesce(F.get(solid, i), F.lit(False))
-        unit = lambda first, last, text: F.struct(
-            first.alias("line"), last.alias("last_line"), text.alias("paragraph"))
-        whole = F.zip_with(
+        unit = lambda first, last, text, whole: F.struct(
+            first.alias("line"), last.alias("last_line"), text.alias("paragraph"),
+            whole.alias("whole"))
+        joined = F.zip_with(
             F.filter(places, lambda i: ~beside(i - 1)), F.filter(places, lambda i: ~beside(i + 1)),
-            lambda i, k: unit(i, k, F.array_join(F.slice(lines, i + 1, k - i + 1), "\n")))
-        return F.concat(F.transform(places, lambda i: unit(i, i, F.get(lines, i))),
-                        F.filter(whole, lambda u: u["last_line"] > u["line"]))
+            lambda i, k: unit(i, k, F.array_join(F.slice(lines, i + 1, k - i + 1), "\n"),
+                              F.lit(True)))
+        return F.concat(
+            F.transform(places, lambda i: unit(i, i, F.get(lines, i),
+                                               ~beside(i - 1) & ~beside(i + 1))),
+            F.filter(joined, lambda u: u["last_line"] > u["line"]))
 
     # Variables of lambdas are worked out once, however often they are used.
     found = F.transform(F.array(F.split(docs[text_col], "\n", -1)), lambda lines: F.transform(
@@ -108,6 +125,22 @@ def paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("text_hash"), F.inline(found))
 
 
+def pieces(units: DataFrame) -> DataFrame:
+    """The sentences of whole ``paragraphs`` with a telling word; longer sentences as
+    overlapping windows of their words. ``line`` and ``last_line`` are the paragraph's."""
+    def windows(words, size):
+        last = F.greatest(F.size(words) - 1 - size // 2, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last, F.lit(size // 2)),
+                           lambda i: F.array_join(F.slice(words, i + 1, size), " "))
+
+    sentences = F.split("paragraph", r"(?<=[.!?;])\s+(?=\p{Lu})")
+    cut = F.flatten(F.transform(sentences, lambda s: F.transform(
+        F.array(F.split(s, r"\s+")),
+        lambda words: F.concat(*(windows(words, size) for size in WINDOWS)))[0]))
+    telling = F.filter(F.array_distinct(cut), lambda x: x.rlike(TELLING))
+    return units.where("whole").withColumn("paragraph", F.explode(telling))
+
+
 def train(spark: SparkSession, ordinary: DataFrame, features: int = 1 << 13) -> PipelineModel:
     """Fit the classifier on the notices and ``ordinary`` paragraphs."""
     rows = notices(spark).unionByName(ordinary.select("paragraph", F.lit(0.0).alias("label")))
@@ -137,16 +170,20 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``paragraph``, ``family``, ``probability`` and ``similarity``.
 
     A notice is a line, or a paragraph of several lines none of which is a notice
-    of the same family by itself.
+    of the same family by itself. Of a family found in neither, the best sentence
+    or word window of the paragraph is the notice, so a paragraph may name several
+    families.
 
     At most ``sample`` ordinary paragraphs fit the model and as many others set
     its threshold, those of the documents with the smallest hashes. Null and
     empty texts have no paragraphs.
     """
     spark = docs.sparkSession
-    few = docs.select(docs[id_col], docs[text_col]).orderBy(
-        F.xxhash64(docs[id_col]), docs[id_col]).limit(sample // 5)
-    lines = paragraphs(few, id_col, text_col).withColumn("n", F.xxhash64("paragraph"))
+    few = docs.select(docs[id_col].alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(
+        sample // 5)
+    sampled = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(
+        few, "id", "left_semi")
+    lines = paragraphs(sampled, "id", "text").withColumn("n", F.xxhash64("paragraph"))
     # Notices among the sampled paragraphs are no ordinary text.
     ordinary = lines.where(F.array_max(_similarities("paragraph")) < LEAST_SIMILARITY) \
         .select("n", "paragraph").distinct().orderBy("n", "paragraph").limit(2 * sample).cache()
@@ -154,21 +191,27 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     seen = _families(model, ordinary.where("n % 2 != 0"))
     limit = seen.agg(F.max("probability")).first()[0] or 0.0
     ordinary.unpersist()
-    # Only what holds most words of some notice needs to be classified, and a text
-    # holds all words of its paragraphs.
-    whole = docs.where(F.array_max(_similarities(docs[text_col])) >= LEAST_SIMILARITY)
-    similar = paragraphs(whole, id_col, text_col).where(
-        F.array_max(_similarities("paragraph")) >= LEAST_SIMILARITY)
+    # Only texts with a telling word can hold a notice, and of their parts only what
+    # holds most words of some notice needs to be classified.
+    units = paragraphs(docs.where(docs[text_col].rlike(TELLING)), id_col, text_col).where(
+        F.col("paragraph").rlike(TELLING))
+    kinds = units.withColumn("kind", F.when(F.col("line") == F.col("last_line"), 0).otherwise(1)) \
+        .unionByName(pieces(units).withColumn("kind", F.lit(2)))
+    least = F.when(F.col("kind") == 2, LEAST_PIECE_SIMILARITY).otherwise(LEAST_SIMILARITY)
     place = F.array_position(F.array(*map(F.lit, NOTICES)), F.col("family")).cast("int")
-    found = _families(model, similar).where(F.col("probability") > F.lit(min(0.5, limit))) \
-        .withColumn("similarity", F.element_at(_similarities("paragraph"), place)) \
-        .where(F.col("similarity") >= LEAST_SIMILARITY)
+    found = _families(model, kinds.withColumn("close", _similarities("paragraph"))
+                      .where(F.array_max("close") >= least)) \
+        .where(F.col("probability") > F.lit(min(0.5, limit))) \
+        .withColumn("similarity", F.element_at("close", place)).where(F.col("similarity") >= least)
     # The last line notice of the family at or before a paragraph's end.
     before = Window.partitionBy("id", "text_hash", "family").orderBy("last_line").rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
-    single = F.max(F.when(F.col("line") == F.col("last_line"), F.col("line"))).over(before)
-    return found.withColumn("single", single).where(
-        "line = last_line OR single IS NULL OR single < line").select(
+    single = F.max(F.when(F.col("kind") == 0, F.col("line"))).over(before)
+    # The whole paragraph comes before its pieces, and these by their likeness.
+    rank = F.struct("kind", -F.col("similarity"), -F.col("probability"), "paragraph")
+    best = F.min(rank).over(Window.partitionBy("id", "text_hash", "family", "line", "last_line"))
+    return found.withColumn("single", single).withColumn("best", rank == best).where(
+        "kind = 0 OR best AND (single IS NULL OR single < line)").select(
         F.col("id").alias(id_col), "line", "last_line", "paragraph", "family", "probability",
         "similarity")
 
