@@ -8,6 +8,7 @@ import random
 import pytest
 
 from txaudit.operators import metrics as mt
+from txaudit.plans import training
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +73,25 @@ def test_empty_scored_set(spark):
     r = mt.auc_gini(df).first()
     assert r["auc"] is None and r["positivos"] == 0 and r["negativos"] == 0
     assert mt.roc_points(df).count() == 0
+
+
+def test_class_report_worked_by_hand(spark):
+    counts = {(0, 0): 6, (0, 1): 2, (1, 0): 1, (1, 1): 3}
+    rows = [(real, said) for (real, said), n in counts.items() for _ in range(n)]
+    got = {r[0]: tuple(r)[1:] for r in mt.class_report(
+        spark.createDataFrame(rows, "real int, predicho int")).collect()}
+    assert got["Legítima"] == pytest.approx((6 / 7, 0.75, 0.8, 8))
+    assert got["Sospechosa"] == pytest.approx((0.6, 0.75, 2 / 3, 4))
+    assert got["accuracy"] == (None, None, 0.75, 12)
+    assert got["macro avg"] == pytest.approx((51 / 70, 0.75, 11 / 15, 12))
+    assert got["weighted avg"] == pytest.approx((27 / 35, 0.75, 34 / 45, 12))
+
+
+def test_learning_curve_folds_and_shares(spark):
+    rows = spark.range(103).selectExpr("CAST(id AS STRING) AS event_id",
+                                       "CAST(id % 10 = 0 AS INT) AS es_sospechosa")
+    folds = training._assign_folds(rows, 3, 42).groupBy("es_sospechosa", "_fold").count().collect()
+    assert sorted(map(tuple, folds)) == [(0, 0, 31), (0, 1, 31), (0, 2, 30),
+                                         (1, 0, 4), (1, 1, 4), (1, 2, 3)]
+    part = training._fraction(rows, 0.5, 42).groupBy("es_sospechosa").count().collect()
+    assert sorted(map(tuple, part)) == [(0, 46), (1, 6)]
