@@ -182,7 +182,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     few = docs.select(docs[id_col].alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(
         sample // 5)
     sampled = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(
-        few, "id", "left_semi")
+        F.broadcast(few), "id", "left_semi")
     lines = paragraphs(sampled, "id", "text").withColumn("n", F.xxhash64("paragraph"))
     # Notices among the sampled paragraphs are no ordinary text.
     ordinary = lines.where(F.array_max(_similarities("paragraph")) < LEAST_SIMILARITY) \
