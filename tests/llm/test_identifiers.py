@@ -1,9 +1,11 @@
 """All names, addresses and numbers here are made up for the tests."""
 
+import hashlib
 import random
 import re
 
-from txaudit.llm.identifiers import KINDS, find_identifiers, mask_identifiers, seeds
+from txaudit.llm.identifiers import (KINDS, document_identifiers, find_identifiers, mask_identifiers,
+                                     seeds)
 
 CARD = "4556737586899855"
 
@@ -92,3 +94,17 @@ def test_odd_rows(documents, rows, no_documents):
     got = {r["id"]: r for r in find_identifiers(documents).collect()}
     assert sorted(got) == [r[0] for r in rows]
     assert find_identifiers(no_documents).count() == 0
+
+
+def test_document_counts_are_by_kind(spark, scratch):
+    texts = ["10.0.0.1 and 10.0.0.2, 10.0.0.3", f"Card {CARD}", "+1 555 123 4567 or a@example.org",
+             "b@example.org c@example.org 10.0.0.9", None, ""]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(
+        f"{scratch}/documents.parquet")
+    got = {r["doc_id"]: r for r in document_identifiers(spark, scratch).collect()}
+    for i, text in enumerate(texts):
+        own = plain_seeds(text or "")
+        assert [got[i][f"n_{name}"] for name in KINDS] == [
+            sum(kind == k for _, kind, _ in own) for k in range(len(KINDS))]
+        listed = ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in own)
+        assert got[i]["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()

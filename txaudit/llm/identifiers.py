@@ -235,7 +235,7 @@ def document_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in the documents table: the number of identifiers of the usual form,
     a hash of their places, and the places of all that were found."""
     found = find_identifiers(read_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("seeds", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+    counts = [F.size(F.filter("seeds", lambda s: s["kind"] == k)).cast("long").alias(f"n_{name}")
               for k, name in enumerate(KINDS)]
     return found.select(F.col("id").alias("doc_id"), *counts,
                         F.sha2(_listed(F.col("seeds")).cast("binary"), 256).alias("base_sha256"),
