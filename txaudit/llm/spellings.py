@@ -91,7 +91,7 @@ def frequent_grams(words: DataFrame) -> set[str]:
     holds. Of two characters each, they are fewer than a hundred squared."""
     marked = F.concat(F.lit(_START), "word", F.lit(_END))
     grams = F.concat(*(F.transform(F.sequence(F.lit(1), F.length(marked) - (size - 1)),
-                                   lambda at, size=size: F.substring(marked, at, F.lit(size)))
+                                   lambda at: F.substring(marked, at, F.lit(size)))
                        for size in range(_SHORTEST, _LONGEST)))
     least = words.count() / _FREQUENT
     held = words.select(F.explode(F.array_distinct(grams)).alias("gram")).groupBy("gram").count()
@@ -138,7 +138,8 @@ def near_words(words: DataFrame) -> DataFrame:
     deleted or replaced character, in both directions: ``word``, ``near``, ``near_n``.
 
     A word is listed twice for each of its letters, so the index grows with the square
-    of a word's length."""
+    of a word's length. It is far larger than the words that Spark estimates it by, so
+    the join is told to sort it and never to broadcast it."""
     frequent = frequent_grams(words)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +175,7 @@ def near_words(words: DataFrame) -> DataFrame:
     # only the first place counts.
     first = F.expr("""a.taken = b.taken OR a.at = 1 OR
         substring(if(a.taken = 1, a.word, b.word), a.at, 1) != substring(a.word, a.at - 1, 1)""")
-    return (a.join(b, (F.col("a.merged") == F.col("b.merged")) & (F.col("a.at") == F.col("b.at"))
+    return (a.join(b.hint("merge"), (F.col("a.merged") == F.col("b.merged")) & (F.col("a.at") == F.col("b.at"))
                    & (F.col("a.taken") + F.col("b.taken") > 0)
                    & (F.col("a.word") != F.col("b.word")) & (left("a") == left("b")) & first)
             .select("a.word", F.col("b.word").alias("near"), F.col("b.n").alias("near_n")))
@@ -187,6 +188,8 @@ def group_variants(words: DataFrame, ratio: int = 5) -> DataFrame:
     in code-point order) if it is at least ``ratio`` times as frequent, and ``form_n`` its
     frequency; ``root`` follows the forms to the last one and is the word itself where
     there is none; ``n_near`` counts the words one edit away.
+
+    Every joined table grows with the vocabulary, and none is broadcast.
     """
     spark = words.sparkSession
     folder = work_dir(spark, "spellings")
@@ -196,7 +199,7 @@ def group_variants(words: DataFrame, ratio: int = 5) -> DataFrame:
     near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best")) \
         .write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
-    found = words.join(near, "word", "left").withColumn("has_form", F.coalesce(
+    found = words.join(near.hint("merge"), "word", "left").withColumn("has_form", F.coalesce(
         -F.col("best.less") >= ratio * F.col("n"), F.lit(False)))
     found = found.select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
                          F.when(F.col("has_form"), F.col("best.near")).alias("form"),
@@ -209,10 +212,10 @@ def group_variants(words: DataFrame, ratio: int = 5) -> DataFrame:
     most = words.agg(F.max("n")).first()[0] or 1
     for k in range(max(1, math.ceil(math.log(most, ratio))).bit_length()):
         ahead = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        steps.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root")) \
+        steps.join(ahead.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root")) \
             .write.parquet(f"{folder}/roots{k}")
         steps = spark.read.parquet(f"{folder}/roots{k}")
-    return found.join(steps, "word", "left").select(
+    return found.join(steps.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
