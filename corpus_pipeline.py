@@ -17,9 +17,14 @@ from txaudit.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are more likely ordinary than toxic. Null texts stay."""
+    """Documents that don't look toxic. Null texts stay.
+
+    Toxic documents are few, so many with clear signs are still more likely ordinary than
+    not. Here a toxic document kept is worse than an ordinary one lost, so the limit is
+    the one that tells both classes apart best, whatever their numbers."""
     model = toxicity.train_on_labels(docs, read_table(spark, data_dir, "labels"))
-    return docs.where(toxicity.score_column(docs, model) < 0.5)
+    return docs.where(docs["text"].isNull()
+                      | (toxicity.score_column(docs, model) < model.limit))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -54,6 +54,16 @@ def test_toxic_documents_go(spark, data_dir):
     assert kept[900] is None and kept[901] == ""
 
 
+def test_documents_from_the_models_limit_on_go(spark, data_dir, monkeypatch):
+    """The scores are made up: each document's length in hundredths."""
+    docs = table(spark, ["x" * n for n in (0, 5, 20, 45, 70)] + [None])
+    monkeypatch.setattr(cp.toxicity, "score_column", lambda docs, model: docs["n_chars"] / 100)
+    for limit, kept in ((0.1, [0, 1, 5]), (0.3, [0, 1, 2, 5]), (0.5, [0, 1, 2, 3, 5])):
+        monkeypatch.setattr(cp.toxicity, "train_on_labels",
+                            lambda docs, labels, limit=limit: cp.toxicity.ToxicityModel(limit=limit))
+        assert sorted(left(cp.drop_toxic(spark, docs, data_dir))) == kept
+
+
 def test_repeated_lines_stay_once(spark, data_dir):
     rng = random.Random(3)
     texts = [f"{made_words(rng, 9)}\nShared by all\n{made_words(rng, 5)}" for _ in range(12)]

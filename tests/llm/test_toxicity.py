@@ -1,7 +1,8 @@
 import random
 
+import numpy as np
 from brute import made_words
-from txaudit.llm.toxicity import _Codes, score_column, train
+from txaudit.llm.toxicity import _Codes, best_limit, score_column, train
 
 #: Stand-ins for insults, made up for the test.
 MARKS = ["glorp", "vexnar", "drubble"]
@@ -90,3 +91,11 @@ def test_rare_insults(spark):
             words[rng.randrange(40)] = insults[i // 3 % 50]
         rows.append((" ".join(words), int(i % 3 == 0)))
     assert right_calls(spark, rows) >= 0.95
+
+
+def test_the_limit_lies_above_texts_without_signs():
+    # Most ordinary texts score 0.12, as do a few toxic ones; other toxic texts score more.
+    scores = np.array([0.12] * 90 + [0.3] * 2 + [0.12, 0.2, 0.3, 0.9])
+    labels = np.array([0] * 92 + [1] * 4)
+    assert best_limit(scores, labels) == 0.2
+    assert best_limit(np.array([0.1, 0.2, 0.7, 0.8]), np.array([0, 0, 1, 1])) == 0.7
