@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txaudit.llm.text import mix
+from txaudit.llm.text import mix, slices
 from txaudit.sources.tables import read_table
 
 Q = 10
@@ -214,9 +215,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage."""
     def clean(index: PassageIndex):
-        def judge(text: pd.Series) -> pd.Series:
-            return pd.Series([not find_passages(t, index) for t in text], dtype=bool)
-        return F.pandas_udf(judge, "boolean")
+        def judge(text: pa.Array) -> pa.Array:
+            return pa.array([not find_passages(t, index) for part in slices(text, 200) for t in part],
+                            pa.bool_())
+        return F.arrow_udf(judge, "boolean")
 
     for index in passage_blocks(benchmark):
         docs = docs.where(clean(index)(docs[text_col]))

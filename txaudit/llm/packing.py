@@ -16,9 +16,11 @@ from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txaudit.llm.text import slices
 from txaudit.session import work_dir
 from txaudit.sources.tables import read_table
 
@@ -99,28 +101,27 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     """
     end = np.array([end_id], "<u4").tobytes()
     names = ["id", "piece", "start", "length", "ids_crc32", *(["ids"] if keep_ids else [])]
+    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Made for each task, so that an idle worker holds no words.
         encoder = _Encoder(tokenizer)
         for batch in batches:
-            for at in range(0, len(batch), 500):
+            for at, texts in enumerate(slices(batch.column(1), 500)):
                 rows = []
-                part = batch.iloc[at:at + 500]
-                for doc, text in zip(part["id"], part["text"]):
+                for row, text in enumerate(texts, 500 * at):
                     ids = encoder(text or "") + end
                     for k, i in enumerate(range(0, len(ids), 4 * capacity)):
                         piece = ids[i:i + 4 * capacity]
-                        rows.append((doc, k, k * capacity, len(piece) // 4, zlib.crc32(piece), piece)
-                                    [:len(names)])
-                out = pd.DataFrame(rows, columns=names)
-                out["id"] = out["id"].astype(batch["id"].dtype)
-                yield out
+                        rows.append((row, k, k * capacity, len(piece) // 4, zlib.crc32(piece), piece))
+                row, *own = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(row)), *map(pa.array, own, kinds)][:len(names)], names)
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-            .mapInPandas(cut, f"id {kind}, piece int, start long, length long, ids_crc32 long"
-                         + (", ids binary" if keep_ids else ""))
+            .mapInArrow(cut, f"id {kind}, piece int, start long, length long, ids_crc32 long"
+                        + (", ids binary" if keep_ids else ""))
             .withColumnRenamed("id", id_col))
 
 
