@@ -113,10 +113,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
                     ids = encoder(text or "") + end
                     for k, i in enumerate(range(0, len(ids), 4 * capacity)):
                         piece = ids[i:i + 4 * capacity]
-                        rows.append((row, k, k * capacity, len(piece) // 4, zlib.crc32(piece), piece))
+                        rows.append((row, k, k * capacity, len(piece) // 4, zlib.crc32(piece), piece)
+                                    [:len(names)])
                 row, *own = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row)), *map(pa.array, own, kinds)][:len(names)], names)
+                    [batch.column(0).take(pa.array(row)), *map(pa.array, own, kinds)], names)
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
